@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairlens.functions.identifiers import extract_rma_text, normalize_serial, split_workorder as workorder_pieces
+from repairlens.functions import identifiers as ids
 from repairlens.plans import analytics, checks, findings, status
 from repairlens.plans.audit import run_audit, update_case_history
 from repairlens.plans.prepare import PreparedTables
@@ -70,21 +70,21 @@ def load_previous_cases(spark: SparkSession, root: str, run_date=RUN_DATE) -> Da
 def extract_rma_number(spark: SparkSession, root: str) -> DataFrame:
     """Each step's RMA number as parsed from its work order."""
     steps = ex.load_extracts(spark, root).process_steps
-    text = extract_rma_text("workorder")
+    text = ids.extract_rma_text("workorder")
     return steps.select("step_id", "workorder", text.alias("rma_text"), text.try_cast("long").alias("rma_number"))
 
 
 def split_workorder(spark: SparkSession, root: str) -> DataFrame:
     """Each step's work order split into its RMA and serial parts."""
     steps = ex.load_extracts(spark, root).process_steps
-    pieces = workorder_pieces("workorder")
+    pieces = ids.split_workorder("workorder")
     return steps.select("step_id", "workorder", *[c.alias(n) for n, c in pieces.items()])
 
 
-def normalize_serial_job(spark: SparkSession, root: str) -> DataFrame:
+def normalize_serial(spark: SparkSession, root: str) -> DataFrame:
     """Each step's serial number as given and cleaned."""
     steps = ex.load_extracts(spark, root).process_steps
-    return steps.select("step_id", "serial_no", normalize_serial("serial_no").alias("serial_number"))
+    return steps.select("step_id", "serial_no", ids.normalize_serial("serial_no").alias("serial_number"))
 
 
 # -- prepared tables -----------------------------------------------------------
