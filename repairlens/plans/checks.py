@@ -50,9 +50,17 @@ def has_duplicate_steps(process: DataFrame) -> bool:
     return not duplicate_steps(process).isEmpty()
 
 
+def flag_unknown_operation(process: DataFrame) -> DataFrame:
+    """Prepared steps whose operation has no family: unmapped, or mapped to null.
+
+    Row-local, so it runs unchanged on a stream of prepared steps.
+    """
+    return _label(process.filter(F.col("OPN_Map").isNull()), "unknown_operation")
+
+
 def unknown_operation(t: PreparedTables) -> DataFrame:
     """Steps whose operation has no family: unmapped, or mapped to null."""
-    return _label(t.process.filter(F.col("OPN_Map").isNull()), "unknown_operation")
+    return flag_unknown_operation(t.process)
 
 
 def step_without_unit(t: PreparedTables) -> DataFrame:
@@ -61,13 +69,19 @@ def step_without_unit(t: PreparedTables) -> DataFrame:
 
 
 def workorder_format(t: PreparedTables) -> DataFrame:
-    """Steps whose work order does not read RMA<number>-<the step's own serial>.
+    """Steps whose work order does not read RMA<number>-<the step's own serial>."""
+    return flag_workorder_format(t.process)
+
+
+def flag_workorder_format(process: DataFrame) -> DataFrame:
+    """Prepared steps whose work order does not read RMA<number>-<own serial>.
 
     Adds the work-order pieces; rows without 'RMA' have them null and fail.
+    Row-local, so it runs unchanged on a stream of prepared steps.
     """
     pieces = split_workorder("workorder")
     passes = F.coalesce(pieces["wo_numeric"] & (pieces["wo_serial_number"] == F.col("serial_number")), F.lit(False))
-    flagged = t.process.filter(~passes)
+    flagged = process.filter(~passes)
     return flagged.select(
         *PREPARED_STEP_COLUMNS,
         F.lit(LABELS["workorder_format"]).alias("dh_failure"),
@@ -110,13 +124,17 @@ def latest_reading_times(parameters: DataFrame) -> DataFrame:
 
 
 def late_parameters(t: PreparedTables) -> DataFrame:
-    """Diagnosis steps whose latest reading was entered after checkout.
+    """Diagnosis steps whose latest reading was entered after checkout."""
+    return flag_late_parameters(t.process, latest_reading_times(t.parameters))
+
+
+def flag_late_parameters(process: DataFrame, maxima: DataFrame) -> DataFrame:
+    """Diagnosis steps whose latest reading time (from ``maxima``) is after checkout.
 
     Plain equality on the reading key (null matches nothing); equal times, a
     null checkout or a null latest time pass.
     """
-    maxima = latest_reading_times(t.parameters)
-    joined = diagnosis_steps(t.process).join(maxima, READING_KEY, "inner")
+    joined = diagnosis_steps(process).join(maxima, READING_KEY, "inner")
     late = joined.filter(F.coalesce(F.col("max_parameter_entry_datetime") > F.col("datetime_checkout"), F.lit(False)))
     return late.select(
         *PREPARED_STEP_COLUMNS,
