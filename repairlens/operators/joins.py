@@ -2,9 +2,12 @@
 
 Keys built from dirty extracts are often null (a work order without a clean
 RMA number, a unit without a serial row), and the audit treats null as equal
-to null when it compares units or whole findings. Every helper here joins with
-``<=>`` (``eqNullSafe``), which Spark still plans as an equi-join (hash or
-sort-merge), so these joins shuffle on their keys like any other.
+to null when it compares units or whole findings. Each key is therefore
+normalised into two never-null columns -- the value with nulls replaced by a
+typed default, and a null flag -- and the join is a plain equi-join on those
+columns. Doing this explicitly (rather than with ``<=>``) lets the lookup
+side's de-duplication and the join share one hash partitioning, so the
+lookup side is shuffled once.
 
 The lookup side of a semi or anti join is reduced to its distinct keys first:
 the partial aggregation runs before the shuffle and shrinks it whenever the
@@ -15,37 +18,75 @@ oversized partitions of the left side of semi, anti and left outer joins.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-
-def _right_keys(right: DataFrame, keys: list[str], right_keys: list[str] | None, distinct: bool) -> tuple[DataFrame, list[str]]:
-    rkeys = right_keys or keys
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+
+def _default(dtype: DataType) -> Column:
+    if isinstance(dtype, StringType):
+        return F.lit("")
+    if isinstance(dtype, NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
+    raise TypeError(f"no null-safe key form for {dtype.simpleString()}")
+
+
+def null_safe_key(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
+    """Never-null key columns standing for ``columns`` with null equal to null."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for i, name in enumerate(columns):
+        c = F.col(name)
+        out.append(F.coalesce(c, _default(types[name])).alias(f"{prefix}{i}v"))
+        out.append(c.isNull().alias(f"{prefix}{i}n"))
+    return out
+
+
+def _key_names(prefix: str, n: int) -> list[str]:
+    return [f"{prefix}{i}{s}" for i in range(n) for s in ("v", "n")]
+
+
+def _plain_keys(keys: list[str]) -> tuple[list[Column], list[str]]:
     aliases = [f"__key{i}" for i in range(len(keys))]
-    side = right.select(*[F.col(r).alias(a) for r, a in zip(rkeys, aliases)])
-    return (side.distinct() if distinct else side), aliases
+    return [F.col(k).alias(a) for k, a in zip(keys, aliases)], aliases
 
 
-def _condition(keys: list[str], aliases: list[str], null_safe: bool) -> Column:
-    parts = [
-        F.col(k).eqNullSafe(F.col(a)) if null_safe else (F.col(k) == F.col(a))
-        for k, a in zip(keys, aliases)
-    ]
-    return reduce(lambda a, b: a & b, parts)
+def _lookup(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None, null_safe: bool, how: str) -> DataFrame:
+    rkeys = right_keys or keys
+    if not null_safe:
+        cols, aliases = _plain_keys(rkeys)
+        side = right.select(*cols).distinct()
+        cond = [F.col(k) == F.col(a) for k, a in zip(keys, aliases)]
+        return left.join(side, cond, how)
+    n = len(keys)
+    side = right.select(*null_safe_key(right, rkeys, "__r")).distinct()
+    probe = left.select("*", *null_safe_key(left, keys, "__l"))
+    cond = [F.col(lk) == F.col(rk) for lk, rk in zip(_key_names("__l", n), _key_names("__r", n))]
+    return probe.join(side, cond, how).drop(*_key_names("__l", n))
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None, null_safe: bool = True) -> DataFrame:
     """Rows of ``left`` whose key matches some row of ``right`` (each left row once)."""
-    side, aliases = _right_keys(right, keys, right_keys, True)
-    return left.join(side, _condition(keys, aliases, null_safe), "left_semi")
+    return _lookup(left, right, keys, right_keys, null_safe, "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None, null_safe: bool = True) -> DataFrame:
     """Rows of ``left`` whose key matches no row of ``right``, repeats kept."""
-    side, aliases = _right_keys(right, keys, right_keys, True)
-    return left.join(side, _condition(keys, aliases, null_safe), "left_anti")
+    return _lookup(left, right, keys, right_keys, null_safe, "left_anti")
 
 
 def bag_difference(left: DataFrame, right: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -65,7 +106,13 @@ def left_join_by(left: DataFrame, right: DataFrame, keys: list[str], values: lis
     A left row with no match stays once with null values; one with several
     matches is repeated once per match.
     """
-    aliases = [f"__key{i}" for i in range(len(keys))]
-    side = right.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], *values)
-    joined = left.join(side, _condition(keys, aliases, null_safe), "left")
-    return joined.drop(*aliases)
+    n = len(keys)
+    if not null_safe:
+        cols, aliases = _plain_keys(keys)
+        side = right.select(*cols, *values)
+        cond = [F.col(k) == F.col(a) for k, a in zip(keys, aliases)]
+        return left.join(side, cond, "left").drop(*aliases)
+    side = right.select(*null_safe_key(right, keys, "__r"), *values)
+    probe = left.select("*", *null_safe_key(left, keys, "__l"))
+    cond = [F.col(lk) == F.col(rk) for lk, rk in zip(_key_names("__l", n), _key_names("__r", n))]
+    return probe.join(side, cond, "left").drop(*_key_names("__l", n), *_key_names("__r", n))

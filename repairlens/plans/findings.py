@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairlens.operators.joins import bag_difference
-from repairlens.plans.checks import STEP_CHECKS, open_unit_absent
+from repairlens.functions.identifiers import split_workorder
+from repairlens.operators.joins import bag_difference, null_safe_key
+from repairlens.plans.checks import READING_KEY, STEP_CHECKS, open_unit_absent
 from repairlens.plans.prepare import PreparedTables
-from repairlens.plans.rules import ALL_RULES, STEP_RULES
-from repairlens.sources.schemas import STEP_FINDING_NAMES, UNIT_FINDING_NAMES
+from repairlens.plans.rules import ALL_RULES, DIAGNOSIS_OPERATIONS, LABELS, SHIPPED, STEP_RULES
+from repairlens.sources.schemas import PREPARED_STEP_COLUMNS, STEP_FINDING_NAMES, UNIT_FINDING_NAMES, UNIT_KEY
 
 
 def narrow_step_findings(df: DataFrame) -> DataFrame:
@@ -29,14 +30,97 @@ def narrow_unit_findings(df: DataFrame) -> DataFrame:
     return df.select(*UNIT_FINDING_NAMES)
 
 
+def step_findings_by_check(t: PreparedTables, rules: list[str] | None = None) -> DataFrame:
+    """Bag union of the named step checks' findings, each check its own plan."""
+    names = rules or list(STEP_CHECKS)
+    parts = [narrow_step_findings(STEP_CHECKS[n](t)) for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _unit_flags(t: PreparedTables) -> DataFrame:
+    """One row per portal unit key with whether the portal records it as shipped."""
+    shipped_ids = (
+        t.rma_operations.filter((F.col("process_status") == F.lit(SHIPPED)) & F.col("date").isNotNull())
+        .select("RMA_dim_id")
+        .distinct()
+        .withColumn("__shipped", F.lit(True))
+    )
+    units = t.units.join(shipped_ids, "RMA_dim_id", "left")
+    keyed = units.select(*null_safe_key(units, UNIT_KEY, "__u"), F.coalesce("__shipped", F.lit(False)).alias("__shipped"))
+    return keyed.groupBy(*[c for c in keyed.columns if c != "__shipped"]).agg(F.max("__shipped").alias("__shipped"))
+
+
+def _reading_flags(t: PreparedTables) -> DataFrame:
+    """One row per reading key (null parts grouped) with its greatest reading time."""
+    keyed = t.parameters.select(*null_safe_key(t.parameters, READING_KEY, "__p"), "datetime_script")
+    return keyed.groupBy(*[c for c in keyed.columns if c != "datetime_script"]).agg(
+        F.max("datetime_script").alias("__max_reading")
+    )
+
+
+def _labels(flags: list[tuple[Column, str]]) -> Column:
+    return F.filter(F.array(*[F.when(cond, F.lit(LABELS[rule])) for cond, rule in flags]), lambda x: x.isNotNull())
+
+
 def step_findings(t: PreparedTables, rules: list[str] | None = None) -> DataFrame:
     """Bag union of the step checks' findings, repeats kept.
 
-    A step flagged by k rules appears k times with different labels.
+    A step flagged by k rules appears k times with different labels. For the
+    full rule set the checks on the step extract run as one pass: each step
+    meets its unit's flags (in the portal, shipped) in one join on the unit
+    key, diagnosis steps additionally meet their reading key's latest reading
+    time in a second join, and each step then emits one row per rule it
+    breaks. The step extract is thus shuffled once by unit, and only
+    diagnosis steps once more by reading key. The current-step rule runs on
+    its own extract and is added by union.
     """
-    names = rules or list(STEP_CHECKS)
-    parts = [narrow_step_findings(STEP_CHECKS[n](t)) for n in names]
-    return reduce(DataFrame.unionByName, parts)
+    if rules is not None and list(rules) != list(STEP_CHECKS):
+        return step_findings_by_check(t, rules)
+    units = _unit_flags(t)
+    steps = t.process.select("*", *null_safe_key(t.process, UNIT_KEY, "__s"))
+    unit_cond = [F.col(f"__s{i}{x}") == F.col(f"__u{i}{x}") for i in range(2) for x in ("v", "n")]
+    with_units = steps.join(units, unit_cond, "left").select(
+        *PREPARED_STEP_COLUMNS,
+        F.col("__u0n").isNotNull().alias("__in_portal"),
+        F.coalesce("__shipped", F.lit(False)).alias("__shipped"),
+    )
+    diagnosis = F.coalesce(F.col("operation").isin(*DIAGNOSIS_OPERATIONS), F.lit(False))
+
+    pieces = split_workorder("workorder")
+    workorder_ok = F.coalesce(pieces["wo_numeric"] & (pieces["wo_serial_number"] == F.col("serial_number")), F.lit(False))
+    common = [
+        (F.col("OPN_Map").isNull(), "unknown_operation"),
+        (~F.col("__in_portal"), "step_without_unit"),
+        (~workorder_ok, "workorder_format"),
+    ]
+
+    other = with_units.filter(~diagnosis).withColumn(
+        "__labels", _labels(common + [(F.col("__shipped"), "shipped_in_wip")])
+    )
+    readings = _reading_flags(t)
+    diag = with_units.filter(diagnosis)
+    diag = diag.select("*", *null_safe_key(diag, READING_KEY, "__d"))
+    reading_cond = [F.col(f"__d{i}{x}") == F.col(f"__p{i}{x}") for i in range(2) for x in ("v", "n")]
+    diag = diag.join(readings, reading_cond, "left")
+    has_key = F.col("serial_number").isNotNull() & F.col("trans_seq").isNotNull()
+    late = F.coalesce(has_key & (F.col("__max_reading") > F.col("datetime_checkout")), F.lit(False))
+    diag = diag.withColumn(
+        "__labels",
+        _labels(
+            common
+            + [
+                (F.col("__p0n").isNull(), "missing_parameters"),
+                (late, "late_parameters"),
+                (F.col("__shipped"), "shipped_in_wip"),
+            ]
+        ),
+    )
+    columns = [c for c in STEP_FINDING_NAMES if c != "dh_failure"]
+    flagged = [
+        df.select(*columns, F.explode("__labels").alias("dh_failure")) for df in (other, diag)
+    ]
+    closed = narrow_step_findings(STEP_CHECKS["closed_status"](t))
+    return flagged[0].unionByName(flagged[1]).unionByName(closed).select(*STEP_FINDING_NAMES)
 
 
 def unit_findings(t: PreparedTables) -> DataFrame:

@@ -169,15 +169,32 @@ class CaseStore:
     def import_snapshots(self, step_history: DataFrame, unit_history: DataFrame | None = None) -> None:
         """Bring findings captured by earlier runs into the store, as completed runs.
 
-        Each ``file_date`` of the inputs becomes one run's snapshot; a date
-        already in the store is replaced. The run summaries are computed from
-        the stored snapshots.
+        Each ``file_date`` of the inputs becomes one run's snapshot. Dates the
+        store already holds as completed runs are left as they are, so
+        importing the same history again writes nothing. The run summaries are
+        computed from the stored snapshots.
         """
-        write_partition(step_history.select(*STEP_CASE_SCHEMA.fieldNames()), self.step_cases_path)
+        done = self.runs().select("file_date")
+        steps_in = step_history.select(*STEP_CASE_SCHEMA.fieldNames()).join(done, "file_date", "left_anti")
+        units_in = None
         if unit_history is not None:
-            write_partition(unit_history.select(*UNIT_CASE_SCHEMA.fieldNames()), self.unit_cases_path)
-        steps = self.step_cases().groupBy("file_date").agg(F.count(F.lit(1)).alias("n_step_findings"))
-        units = self.unit_cases().groupBy("file_date").agg(F.count(F.lit(1)).alias("n_unit_findings"))
+            units_in = unit_history.select(*UNIT_CASE_SCHEMA.fieldNames()).join(done, "file_date", "left_anti")
+        new_dates = steps_in.select("file_date")
+        if units_in is not None:
+            new_dates = new_dates.unionByName(units_in.select("file_date"))
+        # One value per captured run, so the list stays small.
+        dates = [row["file_date"] for row in new_dates.distinct().collect()]
+        if not dates:
+            return
+        write_partition(steps_in, self.step_cases_path)
+        if units_in is not None:
+            write_partition(units_in, self.unit_cases_path)
+        steps = self.step_cases().filter(F.col("file_date").isin(dates)).groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("n_step_findings")
+        )
+        units = self.unit_cases().filter(F.col("file_date").isin(dates)).groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("n_unit_findings")
+        )
         dates = steps.join(units, "file_date", "full")
         summary = dates.select(
             F.coalesce("n_step_findings", F.lit(0)).cast("long").alias("n_step_findings"),
