@@ -323,3 +323,18 @@ def unit_current_state(spark: SparkSession, root: str) -> DataFrame:
 def unit_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unit_identity_components(tables(spark, root))
 
+
+
+# -- consistency between extracts ----------------------------------------------
+
+
+def current_status_drift(spark: SparkSession, root: str) -> DataFrame:
+    return checks.current_status_drift(tables(spark, root))
+
+
+def current_steps_missing_from_process(spark: SparkSession, root: str) -> DataFrame:
+    return checks.current_steps_missing_from_process(tables(spark, root))
+
+
+def redelivered_step_copies(spark: SparkSession, root: str) -> DataFrame:
+    return checks.redelivered_step_copies(ex.load_extracts(spark, root).process_steps)

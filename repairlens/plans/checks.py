@@ -228,3 +228,33 @@ STEP_CHECKS = {
     "late_parameters": late_parameters,
     "shipped_in_wip": shipped_in_wip,
 }
+
+
+# -- consistency between the two step extracts ----------------------------------
+
+
+def current_status_drift(t: PreparedTables) -> DataFrame:
+    """Current steps whose status differs from the same step in the full extract.
+
+    The current-step extract is delivered separately and can carry a stale
+    status. Compared by ``step_id`` with null equal to null; each current row
+    once per differing status of its step (re-delivered copies of a step
+    share one status).
+    """
+    full = t.extracts.process_steps.select("step_id", F.col("status").alias("process_status")).distinct()
+    joined = t.current_operation.join(full, "step_id", "inner")
+    drift = joined.filter(~F.col("status").eqNullSafe(F.col("process_status")))
+    return drift.select(
+        "step_id", "serial_number", "rma_number", "workorder", F.col("status").alias("current_status"), "process_status"
+    )
+
+
+def current_steps_missing_from_process(t: PreparedTables) -> DataFrame:
+    """Current steps whose ``step_id`` is absent from the full step extract (newer than it)."""
+    return t.current_operation.join(t.extracts.process_steps.select("step_id").distinct(), "step_id", "left_anti")
+
+
+def redelivered_step_copies(process_steps: DataFrame) -> DataFrame:
+    """Step ids delivered more than once in the full step extract, with their row count."""
+    counted = process_steps.groupBy("step_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.filter(F.col("n_rows") > 1)
