@@ -246,17 +246,40 @@ def fetch_head(findings: DataFrame, limit: int | None = 100, order: list[str] |
 def fetch_sample(findings: DataFrame, limit: int | None = 100, seed: int = 7) -> DataFrame:
     """``limit`` rows drawn without replacement, the same for the same seed and data.
 
-    Every copy of a row gets its own pseudo-random key from a hash of the seed,
-    the row and the copy number, and the rows with the smallest keys are kept.
-    The result never holds a row more often than the input and does not depend
-    on partitioning or row order. A limit of 0 or ``None`` returns all rows.
+    Every copy of a row stands for an independent uniform key derived from a
+    hash of the seed, the row and the copy number; the rows whose copies hold
+    the ``limit`` smallest keys are returned. The result never holds a row
+    more often than the input and does not depend on partitioning or row
+    order. A limit of 0 or ``None`` returns all rows.
+
+    Rows are first counted, so a row delivered n times is one group. Only
+    the ``min(n, limit)`` smallest of its n keys can ever be chosen, and
+    those are generated directly as uniform order statistics
+    (``1 - u_(j) = prod_{i<=j} v_i ** (1 / (n - i + 1))``), so the work per
+    row is bounded by the limit however many copies it has.
     """
     n = _check_limit(limit)
     if not n:
         return findings
     cols = findings.columns
     counted = findings.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("__copy"))
-    key = F.xxhash64(F.lit(seed), F.col("__copy"), *[F.col(c) for c in cols])
-    ordered = copies.orderBy(key, *[F.col(c).asc_nulls_first() for c in cols], "__copy")
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+
+    def uniform(j):
+        # In (0, 1]: 53 random bits of a hash of the row and the copy number.
+        return (F.pmod(F.xxhash64(row_hash, j), F.lit(1 << 53)) + F.lit(1)) / F.lit(float(1 << 53))
+
+    copies = F.sequence(F.lit(1), F.least(F.col("__n"), F.lit(n)))
+    logs = F.transform(copies, lambda j: F.log(uniform(j)) / (F.col("__n") - j + F.lit(1)))
+    start = F.struct(F.array().cast("array<double>").alias("keys"), F.lit(0.0).alias("total"))
+    prefix = F.aggregate(
+        logs,
+        start,
+        lambda acc, x: F.struct(
+            F.concat(acc["keys"], F.array(acc["total"] + x)).alias("keys"), (acc["total"] + x).alias("total")
+        ),
+    )["keys"]
+    keyed = counted.select(*cols, F.explode(prefix).alias("__log_rest"))
+    # A smaller remaining mass log(1 - u) means a larger key u.
+    ordered = keyed.orderBy(F.col("__log_rest").desc(), *[F.col(c).asc_nulls_first() for c in cols])
     return ordered.limit(n).select(*cols)

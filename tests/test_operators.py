@@ -103,3 +103,20 @@ def test_top_serials_hold_the_heavy_hitters(spark, root):
     for s, c in exact.items():
         if c > tenth + 0.002 * n:
             assert s in got
+
+
+def test_sample_weighs_repeated_rows_by_their_copies(spark):
+    from repairlens.plans.findings import fetch_sample
+
+    hot = spark.range(1000).select(F.lit(-1).alias("v"))
+    cold = spark.range(1000).select(F.col("id").alias("v"))
+    rows = hot.unionByName(cold)
+    shares = []
+    for seed in range(5):
+        got = Counter(r["v"] for r in fetch_sample(rows, 200, seed).collect())
+        assert sum(got.values()) == 200
+        assert all(c == 1 for v, c in got.items() if v != -1)
+        shares.append(got[-1])
+    assert 60 <= sum(shares) / len(shares) <= 140
+    small = fetch_sample(spark.range(3).select(F.lit(1).alias("v")), 10, 1).collect()
+    assert len(small) == 3
