@@ -52,7 +52,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     current = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct, so they are equal when a full outer
+        # join on the whole edge finds no row missing from either side.
+        diff = current.withColumn("__old", F.lit(True)).join(
+            nxt.withColumn("__new", F.lit(True)), ["src", "dst"], "full"
+        )
+        changed = not diff.filter(F.col("__old").isNull() | F.col("__new").isNull()).isEmpty()
         current = nxt
         if not changed:
             break

@@ -186,20 +186,26 @@ def new_cases_guarded(
     Either side empty returns ``findings``. Different column sets (ignoring
     ``ignore``) raise ``ValueError``. With ``require_same_labels``, different
     sets of labels return no rows. Otherwise the bag difference on all
-    columns. The guards run as short-circuiting distributed checks.
+    columns. All guards come from one job over the two sides' distinct
+    labels, which returns a single summary row.
     """
     f_cols = [c for c in findings.columns if c not in ignore]
     e_cols = [c for c in existing.columns if c not in ignore]
-    if findings.isEmpty() or existing.isEmpty():
+    f_labels = findings.select("dh_failure").distinct().withColumn("__f", F.lit(True))
+    e_labels = existing.select("dh_failure").distinct().withColumn("__e", F.lit(True))
+    # All guards from one small summary: per label, which side holds it.
+    sides = f_labels.join(e_labels, f_labels["dh_failure"].eqNullSafe(e_labels["dh_failure"]), "full")
+    guard = sides.agg(
+        F.count("__f").alias("f_labels"),
+        F.count("__e").alias("e_labels"),
+        F.count(F.when(F.col("__f").isNull() | F.col("__e").isNull(), 1)).alias("unmatched"),
+    ).first()
+    if guard["f_labels"] == 0 or guard["e_labels"] == 0:
         return findings
     if set(f_cols) != set(e_cols):
         raise ValueError(f"findings and existing cases differ in columns: {sorted(set(f_cols) ^ set(e_cols))}")
-    if require_same_labels:
-        f_labels = findings.select("dh_failure").distinct()
-        e_labels = existing.select("dh_failure").distinct()
-        differs = not bag_difference(f_labels, e_labels).isEmpty() or not bag_difference(e_labels, f_labels).isEmpty()
-        if differs:
-            return findings.limit(0)
+    if require_same_labels and guard["unmatched"] > 0:
+        return findings.limit(0)
     return bag_difference(findings, existing.select(*f_cols), f_cols)
 
 

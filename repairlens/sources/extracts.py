@@ -8,7 +8,7 @@ costs no extra pass over the data and runs wherever the rows are read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,21 +103,41 @@ def extract_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-@dataclass(frozen=True)
 class Extracts:
-    """The eight raw extracts of one delivery, typed by their contracts."""
+    """The eight extracts of one delivery, typed by their contracts.
 
-    process_steps: DataFrame
-    current_operation: DataFrame
-    operations_mapping: DataFrame
-    parameter_readings: DataFrame
-    rma_dim: DataFrame
-    serialship: DataFrame
-    rma_operations: DataFrame
-    repair_status: DataFrame
+    Built from ready DataFrames (``Extracts(process_steps=df, ...)``) or from a
+    loader that reads an extract the first time it is used, so a job opens
+    only the tables it needs.
+    """
+
+    NAMES = tuple(EXTRACTS)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise ValueError(f"unknown extracts: {sorted(unknown)}")
+        self._loader = loader
+        self._tables = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._loader is None:
+                raise KeyError(f"extract {name} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in self.NAMES}
+
+    process_steps = property(lambda self: self.table("process_steps"))
+    current_operation = property(lambda self: self.table("current_operation"))
+    operations_mapping = property(lambda self: self.table("operations_mapping"))
+    parameter_readings = property(lambda self: self.table("parameter_readings"))
+    rma_dim = property(lambda self: self.table("rma_dim"))
+    serialship = property(lambda self: self.table("serialship"))
+    rma_operations = property(lambda self: self.table("rma_operations"))
+    repair_status = property(lambda self: self.table("repair_status"))
 
 
 def read_raw_extract(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **csv_options) -> DataFrame:
@@ -132,13 +152,16 @@ def read_raw_extract(spark: SparkSession, root: str, name: str, fmt: str = "parq
 
 
 def load_extracts(spark: SparkSession, root: str, fmt: str = "parquet", validate: bool = True) -> Extracts:
-    """Read and type all eight extracts under ``root``.
+    """The eight extracts under ``root``, each read and typed when first used.
 
-    Fails before anything runs when a required column is missing.
+    A missing required column fails as soon as its extract is used;
+    ``Extracts.as_dict()`` touches all eight.
     """
-    raw = {name: read_raw_extract(spark, root, name, fmt) for name in EXTRACTS}
-    assert_required_columns(raw)
-    return Extracts(**{name: typed_extract(df, EXTRACTS[name], validate) for name, df in raw.items()})
+
+    def load(name: str) -> DataFrame:
+        return typed_extract(read_raw_extract(spark, root, name, fmt), EXTRACTS[name], validate)
+
+    return Extracts(loader=load)
 
 
 def ingest_extracts(spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
