@@ -338,3 +338,19 @@ def current_steps_missing_from_process(spark: SparkSession, root: str) -> DataFr
 
 def redelivered_step_copies(spark: SparkSession, root: str) -> DataFrame:
     return checks.redelivered_step_copies(ex.load_extracts(spark, root).process_steps)
+
+
+def unit_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_turnaround(tables(spark, root))
+
+
+def rule_persistence(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
+    t = tables(spark, root)
+    return analytics.rule_persistence(
+        spark,
+        findings.step_findings(t),
+        findings.unit_findings(t),
+        step_history(spark, root),
+        unit_history(spark, root),
+        run_date,
+    )

@@ -21,7 +21,7 @@ from repairlens.plans.prepare import PreparedTables
 from repairlens.plans.rules import ALL_RULES, RECEIPT, SHIPPED
 from repairlens.plans.status import latest_repair_status, latest_rma_status
 from repairlens.sources.case_store import latest_date_before
-from repairlens.sources.schemas import STEP_FINDING_NAMES, UNIT_KEY
+from repairlens.sources.schemas import STEP_FINDING_NAMES, UNIT_FINDING_NAMES, UNIT_KEY
 
 
 def findings_by_operation(findings: DataFrame) -> DataFrame:
@@ -196,3 +196,82 @@ def unit_identity_components(t: PreparedTables) -> DataFrame:
 
 # Rule labels in report order (for callers that lay out summaries).
 RULE_LABELS = [r.label for r in ALL_RULES]
+
+
+def unit_turnaround(t: PreparedTables) -> DataFrame:
+    """Per portal unit: days from first receipt to last shipment, and its shop-floor span.
+
+    The span runs from the unit's earliest step check-in to its latest step
+    checkout on the raw step extract (matched by unit key, null equal to
+    null); step times are aggregated per unit before they meet the units.
+    """
+    receipts = first_event_dates(t.rma_operations, RECEIPT, "first_receipt")
+    shipped = (
+        t.rma_operations.filter((F.col("process_status") == F.lit(SHIPPED)) & F.col("date").isNotNull())
+        .groupBy("RMA_dim_id")
+        .agg(F.max("date").alias("last_shipped"))
+    )
+    steps = t.extracts.process_steps.select(
+        normalize_serial("serial_no").alias("serial_number"),
+        extract_rma_number("workorder").alias("rma_number"),
+        "datetime_checkin",
+        "datetime_checkout",
+    )
+    spans = steps.groupBy(*UNIT_KEY).agg(
+        F.min("datetime_checkin").alias("first_checkin"), F.max("datetime_checkout").alias("last_checkout")
+    )
+    state = t.units.join(receipts, "RMA_dim_id", "left").join(shipped, "RMA_dim_id", "left")
+    state = left_join_by(state, spans, UNIT_KEY, ["first_checkin", "last_checkout"])
+    hours = F.expr("timestampdiff(SECOND, first_checkin, last_checkout)") / F.lit(3600.0)
+    return state.select(
+        "RMA_dim_id",
+        "rma_number",
+        "serial_number",
+        "first_receipt",
+        "last_shipped",
+        F.datediff(F.to_date("last_shipped"), F.to_date("first_receipt")).cast("long").alias("days_receipt_to_ship"),
+        "first_checkin",
+        "last_checkout",
+        hours.alias("shop_floor_hours"),
+    )
+
+
+def _persistence(today: DataFrame, previous: DataFrame, columns: list[str], grain: str) -> DataFrame:
+    still = semi_join(previous, today, columns).groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_still_open"))
+    prev = previous.groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_previous"))
+    new = anti_join(today, previous, columns).groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_new"))
+    return prev.join(still, "dh_failure", "full").join(new, "dh_failure", "full").withColumn("grain", F.lit(grain))
+
+
+def rule_persistence(
+    spark: SparkSession,
+    step: DataFrame,
+    unit: DataFrame,
+    step_history: DataFrame,
+    unit_history: DataFrame,
+    run_date,
+) -> DataFrame:
+    """Per rule: the previous capture's cases still raised today, cleared since, and today's new cases.
+
+    Cases are whole rows (null equal to null); the previous capture is the
+    latest before ``run_date`` in the history of each grain. Counts are rows,
+    repeats included. Every rule has a row.
+    """
+    _, step_prev = snapshot_before(step_history, run_date)
+    _, unit_prev = snapshot_before(unit_history, run_date)
+    parts = _persistence(step.select(*STEP_FINDING_NAMES), step_prev.select(*STEP_FINDING_NAMES), STEP_FINDING_NAMES, "step")
+    parts = parts.unionByName(
+        _persistence(unit.select(*UNIT_FINDING_NAMES), unit_prev.select(*UNIT_FINDING_NAMES), UNIT_FINDING_NAMES, "unit")
+    )
+    rules = spark.createDataFrame([(r.label, r.grain) for r in ALL_RULES], "dh_failure string, grain string")
+    joined = rules.join(parts, ["dh_failure", "grain"], "left")
+    n_previous = F.coalesce("n_previous", F.lit(0)).cast("long")
+    n_still = F.coalesce("n_still_open", F.lit(0)).cast("long")
+    return joined.select(
+        "dh_failure",
+        "grain",
+        n_previous.alias("n_previous"),
+        n_still.alias("n_still_open"),
+        (n_previous - n_still).alias("n_cleared"),
+        F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"),
+    )
