@@ -36,6 +36,31 @@ REPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 REPORT_DATE_FORMAT = "yyyy-MM-dd"
 
 
+def csv_read_options(multi_line: bool = True) -> dict:
+    """Reader options shared by batch and streaming CSV scans."""
+    return {
+        **_COMMON,
+        "multiLine": multi_line,
+        "inferSchema": False,
+        "nullValue": "",
+        "emptyValue": _EMPTY_SENTINEL,
+    }
+
+
+def clean_csv_text(raw: DataFrame, na_tokens: tuple[str, ...] = DEFAULT_NA_TOKENS) -> DataFrame:
+    """Text columns of a raw CSV scan with quoted empty fields as '' and NA tokens as null."""
+    tokens = list(na_tokens)
+    cols = []
+    for field in raw.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            c = F.when(c == _EMPTY_SENTINEL, F.lit(""))
+            c = c.when(F.col(field.name).isin(tokens), F.lit(None)) if tokens else c
+            c = c.otherwise(F.col(field.name))
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str,
@@ -49,25 +74,8 @@ def read_csv_text(
     quoted fields intact; it stops Spark from splitting one file across tasks,
     so large deliveries should arrive as many files.
     """
-    raw = (
-        spark.read.options(**_COMMON)
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .option("nullValue", "")
-        .option("emptyValue", _EMPTY_SENTINEL)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    tokens = list(na_tokens)
-    cols = []
-    for field in raw.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, StringType):
-            c = F.when(c == _EMPTY_SENTINEL, F.lit(""))
-            c = c.when(F.col(field.name).isin(tokens), F.lit(None)) if tokens else c
-            c = c.otherwise(F.col(field.name))
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    raw = spark.read.options(**csv_read_options(multi_line)).option("mode", "FAILFAST").csv(path)
+    return clean_csv_text(raw, na_tokens)
 
 
 def read_csv_typed(

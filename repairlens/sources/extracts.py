@@ -151,15 +151,18 @@ def read_raw_extract(spark: SparkSession, root: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
-def load_extracts(spark: SparkSession, root: str, fmt: str = "parquet", validate: bool = True) -> Extracts:
+def load_extracts(
+    spark: SparkSession, root: str, fmt: str = "parquet", validate: bool = True, **csv_options
+) -> Extracts:
     """The eight extracts under ``root``, each read and typed when first used.
 
     A missing required column fails as soon as its extract is used;
-    ``Extracts.as_dict()`` touches all eight.
+    ``Extracts.as_dict()`` touches all eight. ``csv_options`` (``na_tokens``,
+    ``multi_line``) apply to CSV deliveries.
     """
 
     def load(name: str) -> DataFrame:
-        return typed_extract(read_raw_extract(spark, root, name, fmt), EXTRACTS[name], validate)
+        return typed_extract(read_raw_extract(spark, root, name, fmt, **csv_options), EXTRACTS[name], validate)
 
     return Extracts(loader=load)
 

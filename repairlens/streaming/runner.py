@@ -29,17 +29,24 @@ def read_extract_stream(
 ) -> DataFrame:
     """A stream of one extract's files landing under ``landing``, typed by its contract.
 
-    Parquet files carry typed columns; CSV files are read as text with a
-    header and typed afterwards.
+    Parquet files carry typed columns and are bound by name. CSV files are
+    read as text and typed afterwards; their header must list the contract's
+    columns in contract order.
     """
     contract = EXTRACTS[table]
     reader = spark.readStream.format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.schema(contract.text_schema).option("header", True).option("escape", '"')
-    else:
-        reader = reader.schema(_file_schema(table))
+        from repairlens.sources.csv_io import clean_csv_text, csv_read_options
+
+        # A stream needs its schema up front, and Spark binds CSV columns to it
+        # by position; checking the header against it makes files whose
+        # columns differ from the contract fail instead of binding wrongly.
+        options = {**csv_read_options(), "enforceSchema": False}
+        raw = reader.schema(contract.text_schema).options(**options).load(landing)
+        return typed_extract(clean_csv_text(raw), contract)
+    reader = reader.schema(_file_schema(table))
     return typed_extract(reader.load(landing), contract)
 
 

@@ -101,3 +101,18 @@ def test_case_store_takes_only_completed_runs_as_baseline(spark, scratch):
         dt.date(2024, 1, 8): 1,
         dt.date(2024, 1, 9): 1,
     }
+
+
+def test_csv_delivery_gives_the_same_findings(spark, scratch):
+    from repairlens.plans.findings import step_findings, unit_findings
+    from repairlens.plans.prepare import PreparedTables
+
+    root = str(data_dir() / "odd")
+    for name in EXTRACTS:
+        write_csv_report(spark.read.parquet(ex.extract_path(root, name)), ex.extract_path(scratch, name, "csv"))
+    from_parquet = PreparedTables(ex.load_extracts(spark, root))
+    from_csv = PreparedTables(ex.load_extracts(spark, scratch, "csv", na_tokens=()))
+    assert bag(step_findings(from_csv).collect()) == bag(step_findings(from_parquet).collect())
+    assert bag(unit_findings(from_csv).collect()) == bag(unit_findings(from_parquet).collect())
+    readings = ex.load_extracts(spark, scratch, "csv").parameter_readings
+    assert readings.filter("parameter_value = 'N/A'").count() == 0

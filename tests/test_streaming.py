@@ -86,3 +86,27 @@ def test_late_parameters_in_any_arrival_order(spark, scratch):
     assert Counter(r["step_id"] for r in got) == {2: 1, 4: 1}
     t = PreparedTables(delivery(spark))
     assert checks.late_parameters(t).count() == 1
+
+
+def test_csv_files_stream_like_the_batch_reader(spark, scratch):
+    from repairlens.sources.csv_io import read_csv_typed, write_csv_report
+
+    mapping = text_frame(spark, MAPPING)
+    steps = typed_steps(spark)
+    write_csv_report(steps, f"{scratch}/in")
+    run(stream_steps.ingest_steps(spark, f"{scratch}/in", mapping, f"{scratch}/out", f"{scratch}/ck", fmt="csv"))
+    batch = prepare_steps(read_csv_typed(spark, f"{scratch}/in", EXTRACTS["process_steps"]), mapping)
+    assert bag(spark.read.parquet(f"{scratch}/out").collect()) == bag(batch.collect())
+    assert spark.read.parquet(f"{scratch}/out").count() == 9
+
+
+def test_csv_stream_rejects_reordered_columns(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from repairlens.sources.csv_io import write_csv_report
+
+    steps = typed_steps(spark)
+    write_csv_report(steps.select(*reversed(steps.columns)), f"{scratch}/in")
+    with pytest.raises(PySparkException):
+        run(stream_steps.ingest_steps(spark, f"{scratch}/in", text_frame(spark, MAPPING), f"{scratch}/out", f"{scratch}/ck", fmt="csv"))
