@@ -13,7 +13,6 @@ audit of the delivered extracts; pass another ``run_date`` for another day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repairlens.functions import identifiers as ids
 from repairlens.plans import analytics, checks, findings, status

@@ -194,9 +194,6 @@ def unit_identity_components(t: PreparedTables) -> DataFrame:
     return connected_components(nodes, edges)
 
 
-# Rule labels in report order (for callers that lay out summaries).
-RULE_LABELS = [r.label for r in ALL_RULES]
-
 
 def unit_turnaround(t: PreparedTables) -> DataFrame:
     """Per portal unit: days from first receipt to last shipment, and its shop-floor span.

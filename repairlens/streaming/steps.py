@@ -19,7 +19,7 @@ from repairlens.plans.checks import flag_unknown_operation, flag_workorder_forma
 from repairlens.plans.findings import narrow_step_findings
 from repairlens.plans.prepare import prepare_steps
 from repairlens.plans.rules import LABELS
-from repairlens.streaming.runner import overwrite_writer, read_extract_stream, run, start
+from repairlens.streaming.runner import overwrite_writer, read_extract_stream, start
 
 ROW_RULES = ("unknown_operation", "workorder_format")
 
@@ -94,7 +94,3 @@ def findings_counts(spark: SparkSession, target: str) -> DataFrame:
     joined = rules.join(counts, "dh_failure", "left")
     return joined.select("dh_failure", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
-
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait until an ``availableNow`` query has processed all landed files."""
-    return run(query)
