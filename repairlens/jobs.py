@@ -405,3 +405,8 @@ def rule_persistence(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataF
         unit_history(spark, root),
         run_date,
     )
+
+
+def workorder_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Work-order findings counted by why the work order fails."""
+    return analytics.workorder_shapes(tables(spark, root))

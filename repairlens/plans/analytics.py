@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairlens.functions.identifiers import extract_rma_number, normalize_serial
+from repairlens.functions.identifiers import extract_rma_number, normalize_serial, split_workorder, text_after_rma
 from repairlens.functions.times import as_date
 from repairlens.operators.components import connected_components
 from repairlens.operators.joins import anti_join, bag_difference, left_join_by, semi_join
 from repairlens.operators.sketches import approx_distinct, approx_heavy_hitters, approx_quantiles
-from repairlens.plans.checks import first_event_dates
+from repairlens.plans.checks import first_event_dates, workorder_format
 from repairlens.plans.findings import count_by_rule
 from repairlens.plans.prepare import PreparedTables
 from repairlens.plans.rules import ALL_RULES, RECEIPT, SHIPPED
@@ -272,3 +272,41 @@ def rule_persistence(
         (n_previous - n_still).alias("n_cleared"),
         F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"),
     )
+
+
+# Shapes of a malformed work order, in the order they are tested.
+WORKORDER_SHAPES = (
+    "missing work order",
+    "no RMA marker",
+    "RMA part not numeric",
+    "no serial part",
+    "step has no serial",
+    "serial differs",
+)
+
+
+def workorder_shapes(t: PreparedTables) -> DataFrame:
+    """Work-order findings counted by why the work order fails, for its data owners.
+
+    Each flagged step gets the first shape that applies: no work order; no
+    'RMA' marker; the RMA part is empty or not all number characters (a 'T'
+    suffix, a space, a letter); no part after the first '-'; the step has no
+    serial; or the serial part differs from the step's serial. One row per
+    shape, 0 when none.
+    """
+    pieces = split_workorder("workorder")
+    flagged = workorder_format(t)
+    shape = (
+        F.when(F.col("workorder").isNull(), F.lit(WORKORDER_SHAPES[0]))
+        .when(text_after_rma("workorder").isNull(), F.lit(WORKORDER_SHAPES[1]))
+        .when(~pieces["wo_numeric"], F.lit(WORKORDER_SHAPES[2]))
+        .when(pieces["wo_serial_number"].isNull(), F.lit(WORKORDER_SHAPES[3]))
+        .when(F.col("serial_number").isNull(), F.lit(WORKORDER_SHAPES[4]))
+        .otherwise(F.lit(WORKORDER_SHAPES[5]))
+    )
+    counted = flagged.groupBy(shape.alias("shape")).agg(F.count(F.lit(1)).alias("n_rows"))
+    spark = t.extracts.process_steps.sparkSession
+    shapes = spark.createDataFrame([(i, s) for i, s in enumerate(WORKORDER_SHAPES)], "shape_order int, shape string")
+    joined = shapes.join(counted, "shape", "left")
+    return joined.select("shape", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
