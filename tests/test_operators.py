@@ -120,3 +120,42 @@ def test_sample_weighs_repeated_rows_by_their_copies(spark):
     assert 60 <= sum(shares) / len(shares) <= 140
     small = fetch_sample(spark.range(3).select(F.lit(1).alias("v")), 10, 1).collect()
     assert len(small) == 3
+
+
+def test_hot_unit_key_is_split_across_tasks(spark):
+    """A unit holding a third of all steps is read by several tasks in the unit join."""
+    from repairlens.operators.joins import anti_join, left_join_by, semi_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ids = spark.range(300000)
+        steps = ids.select(
+            F.when(F.col("id") % 3 == 0, F.lit("99999")).otherwise(F.col("id").cast("string")).alias("serial_number"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id")).cast("long").alias("rma_number"),
+            (F.col("id") * 7919 % 100003).alias("payload"),
+        )
+        units = ids.select(F.col("id").cast("string").alias("serial_number"), F.col("id").alias("rma_number"), F.lit(1).alias("flag"))
+        for joined in (
+            anti_join(steps, units, ["serial_number", "rma_number"]),
+            semi_join(steps, units, ["serial_number", "rma_number"]),
+            left_join_by(steps, units, ["serial_number", "rma_number"], ["flag"]),
+        ):
+            joined.collect()
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "skewed" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
