@@ -234,10 +234,15 @@ def unit_turnaround(t: PreparedTables) -> DataFrame:
 
 
 def _persistence(today: DataFrame, previous: DataFrame, columns: list[str], grain: str) -> DataFrame:
-    still = semi_join(previous, today, columns).groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_still_open"))
-    prev = previous.groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_previous"))
-    new = anti_join(today, previous, columns).groupBy("dh_failure").agg(F.count(F.lit(1)).alias("n_new"))
-    return prev.join(still, "dh_failure", "full").join(new, "dh_failure", "full").withColumn("grain", F.lit(grain))
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    still = semi_join(previous, today, columns).select("dh_failure", zero.alias("p"), one.alias("s"), zero.alias("n"))
+    prev = previous.select("dh_failure", one.alias("p"), zero.alias("s"), zero.alias("n"))
+    new = anti_join(today, previous, columns).select("dh_failure", zero.alias("p"), zero.alias("s"), one.alias("n"))
+    counted = prev.unionByName(still).unionByName(new).groupBy("dh_failure").agg(
+        F.sum("p").alias("n_previous"), F.sum("s").alias("n_still_open"), F.sum("n").alias("n_new")
+    )
+    return counted.withColumn("grain", F.lit(grain))
 
 
 def rule_persistence(

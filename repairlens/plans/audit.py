@@ -53,7 +53,8 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
 
     Fails before any work when an extract lacks a required column. Rerunning
     with the same inputs and date leaves the same files and returns the same
-    rows.
+    rows. The returned frames read the stored snapshots, so they stay valid
+    until the same run date is run again (which replaces those files).
     """
     day = as_date(run_date)
     assert_required_columns(extracts.as_dict())
