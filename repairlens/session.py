@@ -15,13 +15,18 @@ from pyspark.sql import SparkSession
 
 # Settings the audit relies on or benefits from. Adaptive execution picks
 # broadcast or shuffled joins from measured sizes, splits skewed partitions of
-# joins and coalesces small shuffle partitions.
+# joins and coalesces small shuffle partitions. Stream state (latest status
+# per unit, latest reading per step key) grows with the number of keys, so it
+# is kept in RocksDB on local disk rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
