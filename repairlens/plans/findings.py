@@ -191,6 +191,9 @@ def new_cases_guarded(
     """
     f_cols = [c for c in findings.columns if c not in ignore]
     e_cols = [c for c in existing.columns if c not in ignore]
+    # The guards and the result both read the findings; materialise them once
+    # in the session's checkpoint folder instead of computing them twice.
+    findings = findings.checkpoint(eager=True)
     f_labels = findings.select("dh_failure").distinct().withColumn("__f", F.lit(True))
     e_labels = existing.select("dh_failure").distinct().withColumn("__e", F.lit(True))
     # All guards from one small summary: per label, which side holds it.
