@@ -51,6 +51,12 @@ def test_load_and_ingest_keep_every_row(spark, scratch):
         assert counts[name] == spark.read.parquet(ex.extract_path(root, name)).count()
     stored = spark.read.parquet(ex.extract_path(scratch, "repair_status"))
     assert stored.schema == EXTRACTS["repair_status"].schema
+    from repairlens.plans.findings import step_findings
+    from repairlens.plans.prepare import PreparedTables
+
+    from_typed = step_findings(PreparedTables(ex.load_extracts(spark, scratch)))
+    from_raw = step_findings(PreparedTables(ex.load_extracts(spark, root)))
+    assert bag(from_typed.collect()) == bag(from_raw.collect())
 
 
 def test_csv_report_round_trip_keeps_text_exactly(spark, scratch):
