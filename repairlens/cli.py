@@ -5,6 +5,9 @@ Examples::
     spark-submit -m repairlens.cli audit --extracts s3a://bucket/2026-01-05 \\
         --store s3a://bucket/audit --run-date 2026-01-05
     python -m repairlens.cli ingest --extracts /data/in --target /data/typed
+    python -m repairlens.cli stream steps --landing /data/landing/steps \\
+        --mapping /data/ref/operations_mapping.parquet --target /data/steps \\
+        --checkpoint /shared/ckpt/steps --every "1 minute"
 
 ``--extracts`` is a folder with one table per extract (``<name>.parquet`` or,
 with ``--format csv``, ``<name>.csv``). The store keeps snapshots, reports and
@@ -21,7 +24,34 @@ import json
 from repairlens.plans.audit import run_audit
 from repairlens.session import build_session
 from repairlens.sources.case_store import CaseStore
-from repairlens.sources.extracts import ingest_extracts, load_extracts
+from repairlens.sources.extracts import ingest_extracts, load_extracts, typed_extract
+from repairlens.sources.schemas import EXTRACTS
+from repairlens.streaming import status as stream_status
+from repairlens.streaming import steps as stream_steps
+
+
+def _mapping(spark, args):
+    if not args.mapping:
+        raise SystemExit("--mapping is required for step streams")
+    return typed_extract(spark.read.parquet(args.mapping), EXTRACTS["operations_mapping"])
+
+
+# Stream kinds: the step ingest, row-local findings, their running counts and
+# each unit's latest repair status.
+STREAMS = {
+    "steps": lambda spark, a, trigger: stream_steps.ingest_steps(
+        spark, a.landing, _mapping(spark, a), a.target, a.checkpoint, a.format, trigger
+    ),
+    "findings": lambda spark, a, trigger: stream_steps.stream_row_findings(
+        spark, a.landing, _mapping(spark, a), a.target, a.checkpoint, a.format, trigger
+    ),
+    "counts": lambda spark, a, trigger: stream_steps.stream_findings_counts(
+        spark, a.landing, _mapping(spark, a), a.target, a.checkpoint, a.format, trigger
+    ),
+    "repair-status": lambda spark, a, trigger: stream_status.stream_repair_status(
+        spark, a.landing, a.target, a.checkpoint, a.format, trigger
+    ),
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,9 +66,22 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--extracts", required=True)
     ingest.add_argument("--target", required=True)
     ingest.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    stream = sub.add_parser("stream", help="process extract files as they land")
+    stream.add_argument("kind", choices=sorted(STREAMS))
+    stream.add_argument("--landing", required=True, help="folder the extract files land in")
+    stream.add_argument("--target", required=True, help="output table (or state folder)")
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    stream.add_argument("--mapping", help="operations_mapping table, for step streams")
+    stream.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    stream.add_argument("--every", help="processing interval such as '1 minute'; default: process what has landed and stop")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "stream":
+        trigger = {"processingTime": args.every} if args.every else None
+        query = STREAMS[args.kind](spark, args, trigger)
+        query.awaitTermination()
+        return 0
     if args.command == "audit":
         result = run_audit(spark, load_extracts(spark, args.extracts, args.format), CaseStore(spark, args.store), args.run_date)
         summary = {
