@@ -110,3 +110,22 @@ def test_csv_stream_rejects_reordered_columns(spark, scratch):
     write_csv_report(steps.select(*reversed(steps.columns)), f"{scratch}/in")
     with pytest.raises(PySparkException):
         run(stream_steps.ingest_steps(spark, f"{scratch}/in", text_frame(spark, MAPPING), f"{scratch}/out", f"{scratch}/ck", fmt="csv"))
+
+
+def test_compacted_repair_status_equals_the_full_change_log(spark, scratch):
+    text = text_frame(spark, REPAIR_STATUS)
+    log = text.select(F.col("id").cast("long"), "status", "date", "time", F.col("RMA_dim_id").cast("long"))
+    # A made-up entry that arrives last but is dated before the unit's latest one.
+    late = spark.createDataFrame([(9, "In Repair", "2023-07-01", "23:00:00", 2)], log.schema)
+    # A made-up entry that arrives after compaction and is the unit's newest.
+    newer = spark.createDataFrame([(10, "In Repair", "2023-09-01", "08:00:00", 8)], log.schema)
+    for i, batch in enumerate([log, late, newer]):
+        batch.write.mode("append").parquet(f"{scratch}/in")
+        run(stream_status.stream_repair_status(spark, f"{scratch}/in", f"{scratch}/changes", f"{scratch}/ck"))
+        if i < 2:
+            stream_status.compact_repair_status(spark, f"{scratch}/changes", f"{scratch}/compacted")
+    full = bag(stream_status.current_repair_status(spark, f"{scratch}/changes").collect())
+    compacted = bag(stream_status.current_repair_status(spark, f"{scratch}/changes", f"{scratch}/compacted").collect())
+    assert full == compacted
+    got = {r["RMA_dim_id"]: r["status"] for r in stream_status.current_repair_status(spark, f"{scratch}/changes", f"{scratch}/compacted").collect()}
+    assert got[2] == "Repair Close" and got[3] == "In Repair" and got[8] == "In Repair"
