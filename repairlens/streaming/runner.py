@@ -10,6 +10,8 @@ trigger for a long-running query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -102,3 +104,69 @@ def overwrite_writer(path: str):
         batch.write.mode("overwrite").parquet(path)
 
     return write
+
+
+def current_state(
+    spark: SparkSession,
+    changes: str,
+    change_schema: str,
+    fold: Callable[[DataFrame], DataFrame],
+    compacted: str | None = None,
+) -> DataFrame:
+    """The current state kept in a change log written by ``batch_writer``.
+
+    ``fold`` reduces rows (without ``batch_id``) to one row per key and must
+    be idempotent (a maximum, a latest-per-key pick), so folding a snapshot
+    together with newer changes gives the same state as folding every change.
+    With ``compacted``, the latest snapshot is read together with only the
+    change batches after it (``batch_id`` is a partition, so older batches
+    are pruned).
+    """
+    from repairlens.sources.case_store import read_or_empty
+
+    stored = read_or_empty(spark, changes, change_schema)
+    rows = stored.drop("batch_id")
+    if compacted is not None:
+        snapshots = read_or_empty(spark, compacted, f"{_without_batch(change_schema)}, batch_upto long")
+        upto = snapshots.agg(F.max("batch_upto").alias("n")).first()["n"]
+        if upto is not None:
+            base = snapshots.filter(F.col("batch_upto") == F.lit(upto)).drop("batch_upto")
+            rows = base.unionByName(stored.filter(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
+    return fold(rows)
+
+
+def compact_change_log(
+    spark: SparkSession,
+    changes: str,
+    change_schema: str,
+    fold: Callable[[DataFrame], DataFrame],
+    compacted: str,
+) -> int | None:
+    """Fold every stored change batch into a snapshot of the current state.
+
+    The snapshot is written as partition ``batch_upto=<last batch folded>`` of
+    ``compacted``; readers then skip the batches it covers, so reading the
+    state no longer costs more as the stream ages. Because ``fold`` is
+    idempotent, compacting again (or after a failure) gives the same rows.
+    Returns the last batch id folded, or ``None`` when there is nothing.
+    """
+    from repairlens.sources.case_store import read_or_empty
+
+    last = read_or_empty(spark, changes, change_schema).agg(F.max("batch_id").alias("n")).first()["n"]
+    if last is None:
+        return None
+    state = current_state(spark, changes, change_schema, fold, compacted)
+    # The snapshot is read from the table it is written to; cut the lineage
+    # first by materialising it in the session's checkpoint folder.
+    snapshot = state.withColumn("batch_upto", F.lit(last).cast("long")).checkpoint(eager=True)
+    (
+        snapshot.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_upto")
+        .parquet(compacted)
+    )
+    return last
+
+
+def _without_batch(change_schema: str) -> str:
+    return ", ".join(part.strip() for part in change_schema.split(",") if not part.strip().startswith("batch_id"))

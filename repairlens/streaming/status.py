@@ -18,7 +18,7 @@ from repairlens.operators.latest import latest_per_key
 from repairlens.plans.checks import READING_KEY, flag_late_parameters
 from repairlens.plans.prepare import prepare_parameters, prepare_repair_status
 from repairlens.sources.case_store import read_or_empty
-from repairlens.streaming.runner import batch_writer, read_extract_stream, start
+from repairlens.streaming.runner import batch_writer, compact_change_log, current_state, read_extract_stream, start
 from repairlens.streaming.steps import prepared_step_stream
 
 STATUS_ORDER = ["date", "id"]
@@ -46,58 +46,30 @@ def stream_repair_status(
 
 
 CHANGE_SCHEMA = "RMA_dim_id long, status string, date timestamp_ntz, id long, batch_id long"
-COMPACTED_SCHEMA = "RMA_dim_id long, status string, date timestamp_ntz, id long, batch_upto long"
+READING_CHANGE_SCHEMA = "serial_number string, trans_seq long, max_parameter_entry_datetime timestamp_ntz, batch_id long"
 
 
-def _latest_compaction(spark: SparkSession, compacted: str | None) -> tuple[int | None, DataFrame | None]:
-    if compacted is None:
-        return None, None
-    table = read_or_empty(spark, compacted, COMPACTED_SCHEMA)
-    upto = table.agg(F.max("batch_upto").alias("n")).first()["n"]
-    if upto is None:
-        return None, None
-    return upto, table.filter(F.col("batch_upto") == F.lit(upto)).drop("batch_upto")
+def _fold_status(rows: DataFrame) -> DataFrame:
+    latest = latest_per_key(rows, ["RMA_dim_id"], STATUS_ORDER, STATUS_VALUES)
+    return latest.select("RMA_dim_id", "status", "date", "id")
+
+
+def _fold_readings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*READING_KEY).agg(F.max("max_parameter_entry_datetime").alias("max_parameter_entry_datetime"))
 
 
 def current_repair_status(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
     """One row per unit seen so far with its latest repair log entry.
 
     With ``compacted``, the latest compaction is combined with only the change
-    batches written after it (the batch id is a partition, so older batches
-    are not read).
+    batches written after it.
     """
-    stored = read_or_empty(spark, changes, CHANGE_SCHEMA)
-    upto, base = _latest_compaction(spark, compacted)
-    rows = stored.drop("batch_id")
-    if upto is not None:
-        rows = base.unionByName(stored.filter(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
-    latest = latest_per_key(rows, ["RMA_dim_id"], STATUS_ORDER, STATUS_VALUES)
-    return latest.select("RMA_dim_id", "status", "date", "id")
+    return current_state(spark, changes, CHANGE_SCHEMA, _fold_status, compacted)
 
 
 def compact_repair_status(spark: SparkSession, changes: str, compacted: str) -> int | None:
-    """Fold every stored change batch into a compacted snapshot of the current status.
-
-    The snapshot is written as partition ``batch_upto=<last batch folded>``;
-    readers then skip the batches it covers, so the cost of reading the
-    current status no longer grows with the stream's age. Folding is a
-    maximum, so compacting again (or after a failure) gives the same rows.
-    Returns the last batch id folded, or ``None`` when there is nothing.
-    """
-    last = read_or_empty(spark, changes, CHANGE_SCHEMA).agg(F.max("batch_id").alias("n")).first()["n"]
-    if last is None:
-        return None
-    current = current_repair_status(spark, changes, compacted)
-    # The new snapshot is read from the same table it is written to; cut the
-    # lineage first by materialising it in the session's checkpoint folder.
-    snapshot = current.withColumn("batch_upto", F.lit(last).cast("long")).checkpoint(eager=True)
-    (
-        snapshot.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_upto")
-        .parquet(compacted)
-    )
-    return last
+    """Fold the repair-status change log into a snapshot; see ``compact_change_log``."""
+    return compact_change_log(spark, changes, CHANGE_SCHEMA, _fold_status, compacted)
 
 
 def stream_late_parameter_inputs(
@@ -139,10 +111,10 @@ def late_parameter_findings(spark: SparkSession, state: str) -> DataFrame:
     Each step row appears once with its current maximum, not once per update.
     """
     steps = spark.read.parquet(f"{state}/steps")
-    changes = read_or_empty(
-        spark,
-        f"{state}/reading_max",
-        "serial_number string, trans_seq long, max_parameter_entry_datetime timestamp_ntz, batch_id long",
-    )
-    maxima = changes.groupBy(*READING_KEY).agg(F.max("max_parameter_entry_datetime").alias("max_parameter_entry_datetime"))
+    maxima = current_state(spark, f"{state}/reading_max", READING_CHANGE_SCHEMA, _fold_readings, f"{state}/reading_max_compacted")
     return flag_late_parameters(steps, maxima)
+
+
+def compact_late_parameter_state(spark: SparkSession, state: str) -> int | None:
+    """Fold the stored reading maxima into a snapshot; see ``compact_change_log``."""
+    return compact_change_log(spark, f"{state}/reading_max", READING_CHANGE_SCHEMA, _fold_readings, f"{state}/reading_max_compacted")

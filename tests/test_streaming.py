@@ -129,3 +129,20 @@ def test_compacted_repair_status_equals_the_full_change_log(spark, scratch):
     assert full == compacted
     got = {r["RMA_dim_id"]: r["status"] for r in stream_status.current_repair_status(spark, f"{scratch}/changes", f"{scratch}/compacted").collect()}
     assert got[2] == "Repair Close" and got[3] == "In Repair" and got[8] == "In Repair"
+
+
+def test_late_parameter_state_compacts(spark, scratch):
+    mapping = text_frame(spark, MAPPING)
+    steps = typed_steps(spark)
+    readings = typed_extract(text_frame(spark, PARAMETERS), EXTRACTS["parameter_readings"])
+    for write in land(readings, f"{scratch}/readings", 2):
+        write()
+        steps.limit(0).write.mode("append").parquet(f"{scratch}/steps")
+        for query in stream_status.stream_late_parameter_inputs(spark, f"{scratch}/steps", f"{scratch}/readings", mapping, f"{scratch}/state"):
+            run(query)
+        stream_status.compact_late_parameter_state(spark, f"{scratch}/state")
+    steps.write.mode("append").parquet(f"{scratch}/steps")
+    for query in stream_status.stream_late_parameter_inputs(spark, f"{scratch}/steps", f"{scratch}/readings", mapping, f"{scratch}/state"):
+        run(query)
+    got = [r["step_id"] for r in stream_status.late_parameter_findings(spark, f"{scratch}/state").collect()]
+    assert got == [2]
