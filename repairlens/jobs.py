@@ -410,3 +410,8 @@ def rule_persistence(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataF
 def workorder_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Work-order findings counted by why the work order fails."""
     return analytics.workorder_shapes(tables(spark, root))
+
+
+def parameter_coverage_by_family(spark: SparkSession, root: str) -> DataFrame:
+    """Per operation family: share of steps with measurements and median readings per step."""
+    return analytics.parameter_coverage_by_family(tables(spark, root))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from repairlens.functions.identifiers import extract_rma_number, normalize_serial, split_workorder, text_after_rma
 from repairlens.functions.times import as_date
 from repairlens.operators.components import connected_components
-from repairlens.operators.joins import anti_join, bag_difference, left_join_by, semi_join
+from repairlens.operators.joins import anti_join, bag_difference, left_join_by, null_safe_key, semi_join
 from repairlens.operators.sketches import approx_distinct, approx_heavy_hitters, approx_quantiles
-from repairlens.plans.checks import first_event_dates, workorder_format
+from repairlens.plans.checks import READING_KEY, first_event_dates, workorder_format
 from repairlens.plans.findings import count_by_rule
 from repairlens.plans.prepare import PreparedTables
 from repairlens.plans.rules import ALL_RULES, RECEIPT, SHIPPED
@@ -315,3 +315,30 @@ def workorder_shapes(t: PreparedTables) -> DataFrame:
     joined = shapes.join(counted, "shape", "left")
     return joined.select("shape", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
+
+
+def parameter_coverage_by_family(t: PreparedTables) -> DataFrame:
+    """Per operation family: steps, steps with any reading, their share, median readings per step.
+
+    Readings are counted per reading key (serial number, transaction sequence;
+    null equal to null, as in the missing-measurement rule) before they meet
+    the steps, so a key with many readings is one row in the join. A null
+    family is its own group.
+    """
+    keyed = t.parameters.select(*null_safe_key(t.parameters, READING_KEY, "__p"))
+    counts = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("__readings"))
+    steps = t.process.select("OPN_Map", *null_safe_key(t.process, READING_KEY, "__s"))
+    cond = [F.col(f"__s{i}{x}") == F.col(f"__p{i}{x}") for i in range(2) for x in ("v", "n")]
+    joined = steps.join(counts, cond, "left").select("OPN_Map", F.coalesce("__readings", F.lit(0)).alias("n"))
+    summary = joined.groupBy("OPN_Map").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.count(F.when(F.col("n") > 0, 1)).alias("n_with_readings"),
+        F.median("n").cast("double").alias("median_readings"),
+    )
+    return summary.select(
+        "OPN_Map",
+        "n_steps",
+        "n_with_readings",
+        (F.col("n_with_readings") / F.col("n_steps")).alias("share_with_readings"),
+        "median_readings",
+    )
