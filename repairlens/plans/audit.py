@@ -94,12 +94,12 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
     """
     day = as_date(run_date)
     if "file_date" in findings.columns:
-        stamp = F.when(
-            F.col("file_date").isNull() | (F.col("file_date") == F.lit(day)), F.lit(day)
-        ).otherwise(F.raise_error(F.concat(F.lit("case dated other than the run date: "), F.col("file_date").cast("string"))).cast("date"))
-    else:
-        stamp = F.lit(day)
-    incoming = findings.select(*STEP_FINDING_NAMES, stamp.alias("file_date"))
+        # Checked on every incoming row, before anything is written; a check
+        # inside the plan would only see the rows that survive the diff.
+        misdated = findings.filter(F.col("file_date").isNotNull() & (F.col("file_date") != F.lit(day)))
+        if not misdated.isEmpty():
+            raise ValueError(f"incoming cases carry a file_date other than the run date {day}")
+    incoming = findings.select(*STEP_FINDING_NAMES, F.lit(day).alias("file_date"))
     known = store.history().filter(F.col("file_date") != F.lit(day)).select(*STEP_FINDING_NAMES)
     fresh = new_cases(incoming, known, STEP_FINDING_NAMES)
     # Cut the lineage to the history before writing into it: the new cases are

@@ -122,3 +122,34 @@ def test_csv_delivery_gives_the_same_findings(spark, scratch):
     assert bag(unit_findings(from_csv).collect()) == bag(unit_findings(from_parquet).collect())
     readings = ex.load_extracts(spark, scratch, "csv").parameter_readings
     assert readings.filter("parameter_value = 'N/A'").count() == 0
+
+
+def test_case_history_update_replaces_only_its_date(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from repairlens.plans.audit import update_case_history
+
+    store = CaseStore(spark, scratch)
+    # Made-up captured cases of two earlier runs.
+    old = [(1, "a", 1, "w", 1, 1, "op", None, "s", None, None, "Unknown operation", dt.date(2024, 1, d)) for d in (1, 8)]
+    store.import_history(spark.createDataFrame(old, STEP_CASE_SCHEMA))
+    findings = spark.createDataFrame(
+        [(1, "a", 1, "w", 1, 1, "op", None, "s", None, None, "Unknown operation", None),
+         (2, "b", None, None, 1, 1, "op", None, None, None, None, "Unknown operation", None),
+         (2, "b", None, None, 1, 1, "op", None, None, None, None, "Unknown operation", None)],
+        STEP_CASE_SCHEMA,
+    ).drop("file_date")
+    after = update_case_history(spark, findings, store, "2024-01-15").collect()
+    by_date = Counter(r["file_date"] for r in after)
+    assert by_date == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 8): 1, dt.date(2024, 1, 15): 2}
+    again = update_case_history(spark, findings, store, "2024-01-15")
+    assert bag(again.collect()) == bag(after)
+    nothing_new = update_case_history(spark, findings.limit(1), store, "2024-01-22")
+    assert Counter(r["file_date"] for r in nothing_new.collect()) == by_date
+    dated = findings.withColumn("file_date", F.lit(dt.date(2024, 1, 9)))
+    with pytest.raises(ValueError, match="other than the run date"):
+        update_case_history(spark, dated, store, "2024-01-22")
+    same_day = findings.withColumn("file_date", F.lit(dt.date(2024, 1, 22)))
+    assert update_case_history(spark, same_day, store, "2024-01-22").count() == 4
