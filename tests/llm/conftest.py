@@ -1,0 +1,18 @@
+"""Helpers for tests of the training-data operators."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+
+@pytest.fixture()
+def prose():
+    """A function that makes n words of text from a seed; the words are made up for the tests."""
+
+    def make(seed: int, n: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choice("abcdeimnorst") for _ in range(rng.randint(2, 7))) for _ in range(n))
+
+    return make
