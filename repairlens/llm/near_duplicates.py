@@ -43,7 +43,7 @@ _SURE = 28
 CHUNK = 512
 
 
-def _node(values: np.ndarray) -> bytes | None:
+def _digest(values: np.ndarray) -> bytes | None:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None
 
 
@@ -52,10 +52,10 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys, sizes, sketches = [], [], []
         for values in shingle_sets(list(batch["text"]), WIDTH, hasher):
-            keys.append(_node(values))
+            keys.append(_digest(values))
             sizes.append(len(values))
             sketches.append(values[:SKETCH].view(np.int64))
-        yield pd.DataFrame({"id": batch["id"], "node": keys, "n_shingles": sizes, "sketch": sketches})
+        yield pd.DataFrame({"id": batch["id"], "digest": keys, "n_shingles": sizes, "sketch": sketches})
 
 
 def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,7 +63,7 @@ def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = list(shingle_sets(list(batch["text"]), WIDTH, hasher))
         out = pd.DataFrame({"node": batch["node"], "content": [values.tobytes() for values in sets]})
-        yield out[[_node(values) == node for values, node in zip(sets, batch["node"], strict=True)]]
+        yield out[[_digest(values) == digest for values, digest in zip(sets, batch["digest"], strict=True)]]
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,12 +168,13 @@ def _least_overlap(size: str) -> Column:
 
 def _blocks(nodes: DataFrame) -> DataFrame:
     """(hub, node): the members of each block of nodes whose sketches may overlap enough."""
-    entries = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    entries = nodes.select("node", F.explode("sketch").alias("value"))
     held = entries.groupBy("value").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     rare_first = (
         entries.join(held, "value")
-        .groupBy("node", "n_shingles")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
+        .join(nodes.select("node", "n_shingles"), "node")
     )
     alone = F.least("n_shingles", F.lit(SKETCH)) - F.size("shared")
     places = F.least("n_shingles", F.lit(SKETCH)) - _least_overlap("n_shingles") + 1 - alone
@@ -216,33 +217,36 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketched = texts.mapInPandas(
-        _sketches, f"id {id_type}, node binary, n_shingles long, sketch array<long>"
+        _sketches, f"id {id_type}, digest binary, n_shingles long, sketch array<long>"
     ).checkpoint()
     nodes = (
-        sketched.filter("node is not null")
-        .groupBy("node", "n_shingles")
+        sketched.filter("digest is not null")
+        .groupBy("digest", "n_shingles")
         .agg(F.min(F.struct("id", "sketch")).alias("first"), F.min("id").alias("least"))
-        .select("node", "n_shingles", "least", F.col("first.id").alias("at"), "first.sketch")
+        .select(
+            F.monotonically_increasing_id().alias("node"),
+            "digest", "n_shingles", "least", F.col("first.id").alias("at"), "first.sketch",
+        )
         .checkpoint()
     )
     tiles = _in_tiles(_blocks(nodes)).join(nodes.select("node", "n_shingles", "sketch"), "node")
-    likely = _by_tile(tiles).mapInPandas(_likely_members, "hub binary, i int, j int, node binary").checkpoint()
-    wanted = likely.select("node").distinct().join(nodes.select("node", "at"), "node")
+    likely = _by_tile(tiles).mapInPandas(_likely_members, "hub long, i int, j int, node long").checkpoint()
+    wanted = likely.select("node").distinct().join(nodes.select("node", "digest", "at"), "node")
     content = (
         texts.join(wanted, F.col("id").eqNullSafe(F.col("at")))
-        .select("node", "text")
-        .mapInPandas(_whole_sets, "node binary, content binary")
+        .select("node", "digest", "text")
+        .mapInPandas(_whole_sets, "node long, content binary")
         .dropDuplicates(["node"])
     )
-    links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src binary, dst binary")
+    links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long")
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
     classes = connected_components(linked, links).select("node", "component")
-    least = nodes.select("node", "least").join(classes, "node", "left")
+    least = nodes.select("node", "digest", "least").join(classes, "node", "left")
     whole = least.filter("component is not null").groupBy("component").agg(F.min("least").alias("class_least"))
-    by_node = least.join(whole, "component", "left").select("node", F.coalesce("class_least", "least").alias("c"))
+    by_digest = least.join(whole, "component", "left").select("digest", F.coalesce("class_least", "least").alias("c"))
     return (
-        sketched.select("id", "node", "n_shingles")
-        .join(by_node, "node", "left")
+        sketched.select("id", "digest", "n_shingles")
+        .join(by_digest, "digest", "left")
         .select("id", "n_shingles", F.coalesce("c", "id").alias("component_id"))
         .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
         .withColumnRenamed("id", id_col)
