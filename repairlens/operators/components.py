@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     larger = both.filter(F.col("dst") > F.col("src"))
     out = larger.join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return out.filter(F.col("src") != F.col("dst")).distinct()
+    return out.filter(F.col("src") != F.col("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges; unequal sets agree by a chance of about 2^-120."""
+    one, other = F.xxhash64("src", "dst"), F.xxhash64("dst", F.lit(1), "src")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(one), F.bit_xor(other)).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component of every node: the least node label connected to it.
 
@@ -50,14 +56,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     without edges is its own component.
     """
     current = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
+    before = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        # Both edge sets are distinct, so they are equal when a full outer
-        # join on the whole edge finds no row missing from either side.
-        diff = current.withColumn("__old", F.lit(True)).join(
-            nxt.withColumn("__new", F.lit(True)), ["src", "dst"], "full"
-        )
-        changed = not diff.filter(F.col("__old").isNull() | F.col("__new").isNull()).isEmpty()
+        after = _fingerprint(nxt)
+        changed = after != before
+        before = after
         current = nxt
         if not changed:
             break
