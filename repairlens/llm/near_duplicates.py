@@ -238,7 +238,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         .mapInPandas(_whole_sets, "node long, content binary")
         .dropDuplicates(["node"])
     )
-    links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long")
+    links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long").checkpoint()
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
     classes = connected_components(linked, links).select("node", "component")
     least = nodes.select("node", "digest", "least").join(classes, "node", "left")
