@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from made_text import prose
+
 from repairlens.llm import near_duplicates
 from repairlens.llm.near_duplicates import near_duplicate_classes
 
@@ -42,7 +44,7 @@ def edited(text: str, rng: random.Random, share: float) -> str:
     return " ".join(words)
 
 
-def made_rows(prose) -> list[tuple[int, str | None]]:
+def made_rows() -> list[tuple[int, str | None]]:
     rng = random.Random(3)
     texts: list[str | None] = [None, "", " \t\n", "one two", "One\x0btwo", "a b c d e", "a b c d e f", "x" * 30000]
     passage = prose(1, 60)
@@ -65,13 +67,13 @@ def check(spark, rows) -> None:
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_classes_match_brute_force(spark, prose):
-    check(spark, made_rows(prose))
+def test_classes_match_brute_force(spark):
+    check(spark, made_rows())
 
 
-def test_groups_larger_than_a_chunk_match_brute_force(spark, prose, monkeypatch):
+def test_groups_larger_than_a_chunk_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK", 20)
-    check(spark, made_rows(prose))
+    check(spark, made_rows())
 
 
 def test_repeated_ids_and_empty_table(spark):
