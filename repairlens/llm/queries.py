@@ -6,11 +6,17 @@ content under that folder and returns one result frame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repairlens.llm.mixing import copy_counts, target_sizes
 from repairlens.llm.near_duplicates import near_duplicate_classes
+from repairlens.llm.nearest import nearest_vectors
+from repairlens.llm.pieces import encode_texts
 from repairlens.llm.quality import fit_discriminant, score_quality, text_statistics
+from repairlens.llm.sharding import balanced_shards
 from repairlens.llm.toxicity import fit_examples, score_toxicity
 
 #: Scores from which a document counts as toxic, and as good enough.
@@ -66,3 +72,62 @@ def quality_scores(spark: SparkSession, sf_dir: str, documents: DataFrame | None
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document; the least id of a class is kept."""
     return near_duplicate_classes(table(spark, sf_dir, "documents"))
+
+
+def word_count(text: Column) -> Column:
+    """Runs of characters other than space and the control characters 9 to 13; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def source_targets(sized: DataFrame) -> DataFrame:
+    """Targets of the sources of ``sized``: in order of name, null last, they weigh 5, 2, 1, 5, 2, 1 and so on."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row a source
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place % 3 + 1).cast("int"))
+    return target_sizes(totals.withColumn("weight", weight).checkpoint())
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mixture of the sources."""
+    sized = table(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
+    sized = sized.checkpoint()
+    targets = source_targets(sized)
+    counts = copy_counts(sized, targets).select(
+        F.col("id").alias("i"), F.col("source").alias("s"), F.col("size").alias("z"), "copies"
+    )
+    same = F.col("id").eqNullSafe(F.col("i")) & F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
+    by_source = targets.select(F.col("source").alias("t"), "source_size", "target")
+    return (
+        sized.join(counts, same)
+        .join(by_source, F.col("source").eqNullSafe(F.col("t")))
+        .select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    )
+
+
+def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes, in order of doc_id."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return balanced_shards(rows, ["doc_id"], "size", 8).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, "id % 20 = 0").withColumnRenamed("id", "vec_id")
+
+
+def piece_tokens(
+    spark: SparkSession, sf_dir: str, documents: DataFrame | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Tokens of every document, and whether decoding gives its text back.
+
+    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = _identified(table(spark, sf_dir, "documents") if documents is None else documents)
+    return encode_texts(texts, path, check=True).withColumnRenamed("id", "doc_id")
