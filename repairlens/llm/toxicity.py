@@ -84,20 +84,20 @@ class ExampleIndex:
         order = order[bounds[order] > 0]
         scores = np.zeros(0)
         places = np.zeros(0, np.int64)
-        opened, step = 0, 4
+        place = np.concatenate([self.postings[t][0] for t in term])
+        value = np.concatenate([self.postings[t][1] * w for t, w in zip(term, weight, strict=True)])
+        rank = np.full(len(bounds), len(order))  # in which turn each block is opened
+        rank[order] = np.arange(len(order))
+        turn = rank[place // BLOCK]
+        opened, step = 0, 16
         while opened < len(order):
             if len(scores) == NEIGHBOURS and scores[-1] > bounds[order[opened]] + 1e-9:
                 break
-            part = order[opened : opened + step]
-            dots = np.zeros(len(self.ids))  # bounded by MAX_EXAMPLES
-            for t, w in zip(term, weight, strict=True):
-                place, value = self.postings[t]
-                low, high = np.searchsorted(place, part * BLOCK), np.searchsorted(place, (part + 1) * BLOCK)
-                for a, b in zip(low, high, strict=True):
-                    dots[place[a:b]] += w * value[a:b]
+            now = (turn >= opened) & (turn < opened + step)
+            dots = np.bincount(place[now], value[now])
             new = np.flatnonzero(dots)
-            places, scores = np.concatenate((places, new)), np.concatenate((scores, dots[new]))
-            best = np.lexsort((places, -scores.round(12)))[:NEIGHBOURS]
+            places, scores = np.concatenate((places, new)), np.concatenate((scores, dots[new].round(12)))
+            best = np.lexsort((places, -scores))[:NEIGHBOURS]
             places, scores = places[best], scores[best]
             opened, step = opened + step, step * 2
         return places, scores
