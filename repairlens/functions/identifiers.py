@@ -55,10 +55,14 @@ def to_rma_number(value) -> Column:
 
     Accepts integral text such as ``12`` or ``12.0``; null stays null. Text
     beyond the 64-bit range gives null so one bad work order cannot stop a run.
-    Any other non-null text fails the job.
+    Any other non-null text fails the job. Numbers may come as floating point,
+    which prints large values with an exponent.
     """
     col = as_column(value)
-    text = col.cast("string")
+    # Text that reads as a number with an exponent is written out in full first.
+    plain = col.cast("string")
+    written = F.when(plain.rlike(r"\A-?[0-9.]+E[0-9]+\z"), plain.try_cast("decimal(38,6)").cast("string"))
+    text = F.coalesce(written, plain)
     integral = F.regexp_extract(text, r"\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z", 1)
     parsed = integral.try_cast("long")
     ok = text.rlike(r"\A\s*[+-]?[0-9]+(?:\.0*)?\s*\z")

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.functions import identifiers as ids
 from repairlens.plans import analytics, checks, findings, status
-from repairlens.plans.audit import run_audit, update_case_history
+from repairlens.plans.audit import run_audit, run_unit_audit, update_case_history
 from repairlens.plans.prepare import PreparedTables
 from repairlens.session import work_folder
 from repairlens.sources import extracts as ex
 from repairlens.sources.case_store import CaseStore, load_previous_cases as load_previous
+from repairlens.sources.csv_io import write_csv_report
 from repairlens.sources.schemas import STEP_CASE_SCHEMA, UNIT_CASE_SCHEMA
 
 # Run date of the delivered extracts' audit.
@@ -273,8 +274,8 @@ def audit_run(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
 
 
 def audit_unit_findings(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily audit; this run's unit findings."""
-    return daily_audit(spark, root, run_date).unit_findings
+    """Run the unit part of the daily audit; this run's unit findings."""
+    return run_unit_audit(spark, ex.load_extracts(spark, root), audit_store(spark, root), run_date)[0]
 
 
 def audit_new_step_cases(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
@@ -283,8 +284,8 @@ def audit_new_step_cases(spark: SparkSession, root: str, run_date=RUN_DATE) -> D
 
 
 def audit_new_unit_cases(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily audit; unit findings the previous completed run did not capture."""
-    return daily_audit(spark, root, run_date).new_unit_cases
+    """Run the unit part of the daily audit; unit findings the previous capture did not hold."""
+    return run_unit_audit(spark, ex.load_extracts(spark, root), audit_store(spark, root), run_date)[1]
 
 
 def case_history_update(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
@@ -415,3 +416,11 @@ def workorder_shapes(spark: SparkSession, root: str) -> DataFrame:
 def parameter_coverage_by_family(spark: SparkSession, root: str) -> DataFrame:
     """Per operation family: share of steps with measurements and median readings per step."""
     return analytics.parameter_coverage_by_family(tables(spark, root))
+
+
+def rework_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Units that return to an operation family after Verify; also writes the number of units per family."""
+    loops = analytics.rework_loops(tables(spark, root)).checkpoint()
+    per_family = loops.groupBy("OPN_Map").count().withColumnRenamed("count", "n_units")
+    write_csv_report(per_family, f"{work_folder(spark, 'rework-loops', root)}/units_per_family")
+    return loops

@@ -47,7 +47,7 @@ def approx_quantiles(
     return out.select(*cols)
 
 
-def approx_heavy_hitters(df: DataFrame, column: str, k: int, alias_item: str, alias_count: str, max_items_tracked: int = 100000) -> DataFrame:
+def approx_heavy_hitters(df: DataFrame, column: str, k: int, alias_item: str, alias_count: str, max_items_tracked: int = 8192) -> DataFrame:
     """The ``k`` most frequent non-null values of ``column`` with estimated counts.
 
     Uses a frequent-items sketch (``approx_top_k``); each count is within about

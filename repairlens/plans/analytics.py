@@ -7,7 +7,7 @@ each portal unit. Each is one lazy plan of aggregations and equi-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions.identifiers import extract_rma_number, normalize_serial, split_workorder, text_after_rma
@@ -199,8 +199,9 @@ def unit_turnaround(t: PreparedTables) -> DataFrame:
     """Per portal unit: days from first receipt to last shipment, and its shop-floor span.
 
     The span runs from the unit's earliest step check-in to its latest step
-    checkout on the raw step extract (matched by unit key, null equal to
-    null); step times are aggregated per unit before they meet the units.
+    checkout on the raw step extract; a unit or step without a serial or RMA
+    number belongs to no known unit, so such units have no span. Step times are
+    aggregated per unit before they meet the units.
     """
     receipts = first_event_dates(t.rma_operations, RECEIPT, "first_receipt")
     shipped = (
@@ -214,7 +215,7 @@ def unit_turnaround(t: PreparedTables) -> DataFrame:
         "datetime_checkin",
         "datetime_checkout",
     )
-    spans = steps.groupBy(*UNIT_KEY).agg(
+    spans = steps.dropna(subset=UNIT_KEY).groupBy(*UNIT_KEY).agg(
         F.min("datetime_checkin").alias("first_checkin"), F.max("datetime_checkout").alias("last_checkout")
     )
     state = t.units.join(receipts, "RMA_dim_id", "left").join(shipped, "RMA_dim_id", "left")
@@ -320,14 +321,15 @@ def workorder_shapes(t: PreparedTables) -> DataFrame:
 def parameter_coverage_by_family(t: PreparedTables) -> DataFrame:
     """Per operation family: steps, steps with any reading, their share, median readings per step.
 
-    Readings are counted per reading key (serial number, transaction sequence;
+    Re-delivered copies count once, by ``step_id`` and ``parameter_id``. Readings are counted per reading key (serial number, transaction sequence;
     null equal to null, as in the missing-measurement rule) before they meet
     the steps, so a key with many readings is one row in the join. A null
     family is its own group.
     """
-    keyed = t.parameters.select(*null_safe_key(t.parameters, READING_KEY, "__p"))
-    counts = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("__readings"))
-    steps = t.process.select("OPN_Map", *null_safe_key(t.process, READING_KEY, "__s"))
+    keyed = t.parameters.select("parameter_id", *null_safe_key(t.parameters, READING_KEY, "__p"))
+    counts = keyed.groupBy(*keyed.columns[1:]).agg(F.count_distinct("parameter_id").alias("__readings"))
+    steps = t.process.select("step_id", "OPN_Map", *READING_KEY).distinct()
+    steps = steps.select("OPN_Map", *null_safe_key(steps, READING_KEY, "__s"))
     cond = [F.col(f"__s{i}{x}") == F.col(f"__p{i}{x}") for i in range(2) for x in ("v", "n")]
     joined = steps.join(counts, cond, "left").select("OPN_Map", F.coalesce("__readings", F.lit(0)).alias("n"))
     summary = joined.groupBy("OPN_Map").agg(
@@ -342,3 +344,22 @@ def parameter_coverage_by_family(t: PreparedTables) -> DataFrame:
         (F.col("n_with_readings") / F.col("n_steps")).alias("share_with_readings"),
         "median_readings",
     )
+
+
+def rework_loops(t: PreparedTables) -> DataFrame:
+    """Per unit and operation family: how often the unit came back to it after Verify.
+
+    A step's round is the number of distinct check-in times of its unit's
+    Verify steps before its own check-in. ``n_returns`` is the number of rounds
+    that hold the family, less one; families in a single round have no row.
+    Steps without a serial number, RMA number, check-in or family are left out.
+    """
+    known = t.process.dropna(subset=[*UNIT_KEY, "datetime_checkin", "OPN_Map"])
+    # One row per unit and time, so copies of steps are gone before the times are ordered.
+    times = known.groupBy(*UNIT_KEY, "datetime_checkin").agg(F.collect_set("OPN_Map").alias("families"))
+    earlier = Window.partitionBy(*UNIT_KEY).orderBy("datetime_checkin").rowsBetween(Window.unboundedPreceding, -1)
+    verified = F.array_contains("families", "Verify").cast("int")
+    rounds = times.withColumn("round", F.coalesce(F.sum(verified).over(earlier), F.lit(0)))
+    visits = rounds.select(*UNIT_KEY, "round", F.explode("families").alias("OPN_Map")).filter("OPN_Map != 'Verify'")
+    returns = visits.groupBy(*UNIT_KEY, "OPN_Map").agg((F.count_distinct("round") - 1).alias("n_returns"))
+    return returns.filter("n_returns > 0")

@@ -48,13 +48,30 @@ class AuditResult:
     critical: bool
 
 
+def run_unit_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_date) -> tuple[DataFrame, DataFrame]:
+    """The unit part of the daily audit alone: unit findings, and those that the previous capture lacks.
+
+    Writes the unit snapshot and reports; what the date's step audit recorded stays.
+    """
+    day = as_date(run_date)
+    assert_required_columns(extracts.as_dict())
+    previous = store.previous_run_date(day, "unit")
+    store.write_unit_snapshot(unit_findings(PreparedTables(extracts)), day)
+    units = store.unit_snapshot(day)
+    new_units = new_cases(units, store.unit_snapshot(previous))
+    write_csv_report(units, store.report_path(day, "unit_findings"))
+    write_csv_report(new_units, store.report_path(day, "new_unit_cases"))
+    store.mark_complete(day, None, units.count(), None)
+    return units, new_units
+
+
 def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_date) -> AuditResult:
     """Run the daily audit for ``run_date`` and keep its findings in ``store``.
 
     Fails before any work when an extract lacks a required column. Rerunning
-    with the same inputs and date leaves the same files and returns the same
-    rows. The returned frames read the stored snapshots, so they stay valid
-    until the same run date is run again (which replaces those files).
+    with the same inputs and date returns the same rows. The returned frames
+    read this attempt's own snapshots, so they stay valid when the date is run
+    again.
     """
     day = as_date(run_date)
     assert_required_columns(extracts.as_dict())
@@ -62,6 +79,7 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
 
     # The baseline is fixed before anything of this run is written.
     previous = store.previous_run_date(day)
+    previous_units = store.previous_run_date(day, "unit")
 
     store.write_step_snapshot(step_findings(tables), day)
     store.write_unit_snapshot(unit_findings(tables), day)
@@ -70,15 +88,15 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
 
     write_csv_report(steps.withColumn("rule", rule_name(F.col("dh_failure"))), store.report_path(day, "step_findings"), ["rule"])
     write_csv_report(units, store.report_path(day, "unit_findings"))
-    duplicates = duplicate_steps(tables.process)
+    duplicates = duplicate_steps(tables.process).checkpoint()
     write_csv_report(duplicates, store.report_path(day, "duplicate_step_keys"))
 
     new_steps = new_cases(steps, store.step_snapshot(previous))
-    new_units = new_cases(units, store.unit_snapshot(previous))
+    new_units = new_cases(units, store.unit_snapshot(previous_units))
     write_csv_report(new_steps, store.report_path(day, "new_step_cases"))
     write_csv_report(new_units, store.report_path(day, "new_unit_cases"))
 
-    n_duplicates = spark.read.option("header", True).csv(store.report_path(day, "duplicate_step_keys")).count()
+    n_duplicates = duplicates.count()
     store.mark_complete(day, steps.count(), units.count(), n_duplicates)
     return AuditResult(day, steps, units, new_steps, new_units, previous, n_duplicates > 0)
 
@@ -89,8 +107,8 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
     New cases equal (null equal to null, label included) no history row of any
     other date; ``file_date`` is ignored when matching. A case that already
     carries a ``file_date`` other than ``run_date`` fails the job. Only
-    ``run_date``'s partition is written, replacing it on a rerun; with no new
-    cases nothing is written. Returns the whole history after the update.
+    ``run_date``'s partition is written, replacing it on a rerun, also when no
+    case is new any more. Returns the whole history after the update.
     """
     day = as_date(run_date)
     if "file_date" in findings.columns:
@@ -105,6 +123,7 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
     # Cut the lineage to the history before writing into it: the new cases are
     # materialised in the session's checkpoint folder first.
     fresh = fresh.checkpoint(eager=True)
-    if not fresh.isEmpty():
-        write_partition(fresh.select(*STEP_CASE_SCHEMA.fieldNames()), store.history_path)
+    held = store.history().filter(F.col("file_date") == F.lit(day))
+    if not fresh.isEmpty() or not held.isEmpty():
+        fresh.select(*STEP_FINDING_NAMES).write.mode("overwrite").parquet(f"{store.history_path}/file_date={day}")
     return store.history()

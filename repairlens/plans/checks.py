@@ -9,10 +9,10 @@ counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.functions.identifiers import split_workorder
+from repairlens.functions.identifiers import extract_rma_number, normalize_serial, split_workorder
 from repairlens.functions.times import as_date
 from repairlens.operators.joins import anti_join, semi_join
 from repairlens.plans.prepare import PreparedTables
@@ -73,6 +73,12 @@ def workorder_format(t: PreparedTables) -> DataFrame:
     return flag_workorder_format(t.process)
 
 
+def workorder_passes() -> Column:
+    """Whether a prepared step's work order reads RMA<number>-<own serial>; never null."""
+    pieces = split_workorder("workorder")
+    return F.coalesce(pieces["wo_numeric"] & (pieces["wo_serial_number"] == F.col("serial_number")), F.lit(False))
+
+
 def flag_workorder_format(process: DataFrame) -> DataFrame:
     """Prepared steps whose work order does not read RMA<number>-<own serial>.
 
@@ -80,8 +86,7 @@ def flag_workorder_format(process: DataFrame) -> DataFrame:
     Row-local, so it runs unchanged on a stream of prepared steps.
     """
     pieces = split_workorder("workorder")
-    passes = F.coalesce(pieces["wo_numeric"] & (pieces["wo_serial_number"] == F.col("serial_number")), F.lit(False))
-    flagged = process.filter(~passes)
+    flagged = process.filter(~workorder_passes())
     return flagged.select(
         *PREPARED_STEP_COLUMNS,
         F.lit(LABELS["workorder_format"]).alias("dh_failure"),
@@ -239,10 +244,17 @@ def current_status_drift(t: PreparedTables) -> DataFrame:
     The current-step extract is delivered separately and can carry a stale
     status. Compared by ``step_id`` with null equal to null; each current row
     once per differing status of its step (re-delivered copies of a step
-    share one status).
+    share one status), however many families its operation code maps to.
     """
     full = t.extracts.process_steps.select("step_id", F.col("status").alias("process_status")).distinct()
-    joined = t.current_operation.join(full, "step_id", "inner")
+    current = t.extracts.current_operation.select(
+        "step_id",
+        normalize_serial("serial_no").alias("serial_number"),
+        extract_rma_number("workorder").alias("rma_number"),
+        "workorder",
+        "status",
+    )
+    joined = current.join(full, "step_id", "inner")
     drift = joined.filter(~F.col("status").eqNullSafe(F.col("process_status")))
     return drift.select(
         "step_id", "serial_number", "rma_number", "workorder", F.col("status").alias("current_status"), "process_status"
@@ -250,7 +262,10 @@ def current_status_drift(t: PreparedTables) -> DataFrame:
 
 
 def current_steps_missing_from_process(t: PreparedTables) -> DataFrame:
-    """Current steps whose ``step_id`` is absent from the full step extract (newer than it)."""
+    """Current steps whose ``step_id`` is absent from the full step extract (newer than it).
+
+    A step whose operation code maps to several families has one row for each.
+    """
     return t.current_operation.join(t.extracts.process_steps.select("step_id").distinct(), "step_id", "left_anti")
 
 

@@ -58,7 +58,7 @@ def _reading_flags(t: PreparedTables) -> DataFrame:
     )
 
 
-def _labels(flags: list[tuple[Column, str]]) -> Column:
+def label_array(flags: list[tuple[Column, str]]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(LABELS[rule])) for cond, rule in flags]), lambda x: x.isNotNull())
 
 
@@ -95,7 +95,7 @@ def step_findings(t: PreparedTables, rules: list[str] | None = None) -> DataFram
     ]
 
     other = with_units.filter(~diagnosis).withColumn(
-        "__labels", _labels(common + [(F.col("__shipped"), "shipped_in_wip")])
+        "__labels", label_array(common + [(F.col("__shipped"), "shipped_in_wip")])
     )
     readings = _reading_flags(t)
     diag = with_units.filter(diagnosis)
@@ -106,7 +106,7 @@ def step_findings(t: PreparedTables, rules: list[str] | None = None) -> DataFram
     late = F.coalesce(has_key & (F.col("__max_reading") > F.col("datetime_checkout")), F.lit(False))
     diag = diag.withColumn(
         "__labels",
-        _labels(
+        label_array(
             common
             + [
                 (F.col("__p0n").isNull(), "missing_parameters"),
@@ -272,7 +272,8 @@ def fetch_sample(findings: DataFrame, limit: int | None = 100, seed: int = 7) ->
         return findings
     cols = findings.columns
     counted = findings.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    # The hash skips nulls, so where they stand is hashed as well.
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
     def uniform(j):
         # In (0, 1]: 53 random bits of a hash of the row and the copy number.

@@ -15,4 +15,4 @@ SELECT u.RMA_dim_id, u.rma_number, u.serial_number, r.first_receipt, s.last_ship
 FROM prep_units u
 LEFT JOIN receipts r ON u.RMA_dim_id = r.RMA_dim_id
 LEFT JOIN ships s ON u.RMA_dim_id = s.RMA_dim_id
-LEFT JOIN spans n ON u.serial_number IS NOT DISTINCT FROM n.serial_number AND u.rma_number IS NOT DISTINCT FROM n.rma_number
+LEFT JOIN spans n ON u.serial_number = n.serial_number AND u.rma_number = n.rma_number

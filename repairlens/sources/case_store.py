@@ -2,14 +2,14 @@
 
 Layout under the store's root (a shared folder every executor can reach)::
 
-    step_cases/file_date=YYYY-MM-DD/   step findings of each run (Parquet)
-    unit_cases/file_date=YYYY-MM-DD/   unit findings of each run (Parquet)
+    step_cases/file_date=YYYY-MM-DD/attempt=.../   step findings of each attempt (Parquet)
+    unit_cases/file_date=YYYY-MM-DD/attempt=.../   unit findings of each attempt (Parquet)
     runs/file_date=YYYY-MM-DD/         one summary row per *completed* run
     case_history/file_date=YYYY-MM-DD/ cumulative history of first-seen cases
     reports/YYYYMMDD/...               CSV reports of each run
 
-Each run writes only its own date's partitions, replacing them when the run
-is repeated, and writes its summary row last. The baseline of a run is the
+Each run writes only its own date's partitions and writes its summary row,
+which names the attempts that count, last. The baseline of a run is the
 latest *completed* run strictly before its date, so an attempt that stopped
 midway is never taken as history, and a rerun of a date gives the same result
 as a clean run. State is kept in Parquet because case identity is the whole
@@ -19,11 +19,12 @@ row and CSV could blur empty text and null or lose sub-second precision.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from repairlens.functions.identifiers import normalize_serial
 from repairlens.functions.times import as_date, run_date_folder
@@ -42,9 +43,13 @@ RUN_SCHEMA = StructType(
         StructField("n_unit_findings", LongType(), True),
         StructField("n_duplicate_step_keys", LongType(), True),
         StructField("critical", BooleanType(), True),
+        StructField("step_attempt", StringType(), True),
+        StructField("unit_attempt", StringType(), True),
         StructField("file_date", DateType(), True),
     ]
 )
+# Snapshots brought in from an earlier case history.
+IMPORTED = "imported"
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -64,12 +69,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
-def write_partition(df: DataFrame, path: str, partition: str = "file_date") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
+def write_partition(df: DataFrame, path: str, *partition: str) -> None:
+    """Write ``df`` partitioned by ``partition`` (default ``file_date``), replacing only the partitions it holds."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*(partition or ("file_date",)))
         .parquet(path)
     )
 
@@ -100,11 +105,20 @@ def load_previous_cases(spark: SparkSession, path: str, run_date, clean_serial:
 
 
 class CaseStore:
-    """Findings of completed runs, dated reports and the cumulative case history."""
+    """Findings of completed runs, dated reports and the cumulative case history.
+
+    Every attempt of a run writes its snapshots into folders of its own, and the
+    run's summary row, written last, names the attempts that count. A repeated
+    date therefore never mixes with its earlier attempt, an attempt that stops
+    midway changes nothing, and frames read from an older attempt stay readable.
+    Folders of attempts that no summary names can be removed by the storage's
+    own retention rules.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[tuple[str, dt.date], str] = {}
 
     # -- locations ---------------------------------------------------------
     @property
@@ -130,41 +144,78 @@ class CaseStore:
     def runs(self) -> DataFrame:
         return read_or_empty(self.spark, self.runs_path, RUN_SCHEMA)
 
-    def previous_run_date(self, run_date) -> dt.date | None:
-        """Latest completed run strictly before ``run_date``."""
-        return latest_date_before(self.runs().select("file_date"), run_date)
+    def previous_run_date(self, run_date, grain: str = "step") -> dt.date | None:
+        """Latest completed run strictly before ``run_date`` that captured findings of this grain."""
+        return latest_date_before(self.runs().filter(F.col(f"{grain}_attempt").isNotNull()).select("file_date"), run_date)
+
+    def _attempts(self, path: str, schema: StructType) -> DataFrame:
+        return read_or_empty(self.spark, path, StructType([*schema.fields, StructField("attempt", StringType(), True)]))
+
+    def _cases(self, grain: str, path: str, schema: StructType) -> DataFrame:
+        counted = self.runs().select("file_date", F.col(f"{grain}_attempt").alias("attempt"))
+        return self._attempts(path, schema).join(counted, ["file_date", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def step_cases(self) -> DataFrame:
-        return read_or_empty(self.spark, self.step_cases_path, STEP_CASE_SCHEMA)
+        """Step findings of all completed runs."""
+        return self._cases("step", self.step_cases_path, STEP_CASE_SCHEMA)
 
     def unit_cases(self) -> DataFrame:
-        return read_or_empty(self.spark, self.unit_cases_path, UNIT_CASE_SCHEMA)
+        return self._cases("unit", self.unit_cases_path, UNIT_CASE_SCHEMA)
+
+    def _snapshot(self, grain: str, path: str, schema: StructType, file_date) -> DataFrame:
+        """The findings this store object wrote for the date, or else those of its completed run."""
+        day = None if file_date is None else as_date(file_date)
+        attempt = self._written.get((grain, day))
+        if attempt is None and day is not None:
+            run = self.runs().filter(F.col("file_date") == F.lit(day)).first()
+            attempt = run and run[f"{grain}_attempt"]
+        fields = StructType([f for f in schema.fields if f.name != "file_date"])
+        if not attempt:
+            return self.spark.createDataFrame([], fields)
+        return read_or_empty(self.spark, f"{path}/file_date={day}/attempt={attempt}", fields)
 
     def step_snapshot(self, file_date) -> DataFrame:
         """Step findings captured by the run of ``file_date`` (none for ``None``)."""
-        if file_date is None:
-            return self.spark.createDataFrame([], STEP_FINDING_SCHEMA)
-        return self.step_cases().filter(F.col("file_date") == F.lit(as_date(file_date))).select(*STEP_FINDING_NAMES)
+        return self._snapshot("step", self.step_cases_path, STEP_CASE_SCHEMA, file_date).select(*STEP_FINDING_NAMES)
 
     def unit_snapshot(self, file_date) -> DataFrame:
-        if file_date is None:
-            return self.spark.createDataFrame([], UNIT_CASE_SCHEMA).select(*UNIT_FINDING_NAMES)
-        return self.unit_cases().filter(F.col("file_date") == F.lit(as_date(file_date))).select(*UNIT_FINDING_NAMES)
+        return self._snapshot("unit", self.unit_cases_path, UNIT_CASE_SCHEMA, file_date).select(*UNIT_FINDING_NAMES)
 
     def history(self) -> DataFrame:
         return read_or_empty(self.spark, self.history_path, STEP_CASE_SCHEMA)
 
     # -- writing -------------------------------------------------------------
+    def _write_snapshot(self, grain: str, path: str, findings: DataFrame, run_date) -> None:
+        day, attempt = as_date(run_date), uuid.uuid4().hex
+        findings.write.parquet(f"{path}/file_date={day}/attempt={attempt}")
+        self._written[grain, day] = attempt
+
     def write_step_snapshot(self, findings: DataFrame, run_date) -> None:
-        write_partition(findings.select(*STEP_FINDING_NAMES, F.lit(as_date(run_date)).alias("file_date")), self.step_cases_path)
+        self._write_snapshot("step", self.step_cases_path, findings.select(*STEP_FINDING_NAMES), run_date)
 
     def write_unit_snapshot(self, findings: DataFrame, run_date) -> None:
-        write_partition(findings.select(*UNIT_FINDING_NAMES, F.lit(as_date(run_date)).alias("file_date")), self.unit_cases_path)
+        self._write_snapshot("unit", self.unit_cases_path, findings.select(*UNIT_FINDING_NAMES), run_date)
+
+    def mark_complete(self, run_date, n_step: int | None, n_unit: int | None, n_duplicate_keys: int | None) -> None:
+        """Record the run as complete; called only after all its outputs are written.
 
-    def mark_complete(self, run_date, n_step: int, n_unit: int, n_duplicate_keys: int) -> None:
-        """Record the run as complete; called only after all its outputs are written."""
-        row = [(n_step, n_unit, n_duplicate_keys, n_duplicate_keys > 0, as_date(run_date))]
-        write_partition(self.spark.createDataFrame(row, RUN_SCHEMA), self.runs_path)
+        None stands for a part that this run left alone; what an earlier run of
+        the date recorded for it stays.
+        """
+        day = as_date(run_date)
+        earlier = self.runs().filter(F.col("file_date") == F.lit(day)).first()
+        old = earlier.asDict() if earlier else {}
+        new = {
+            "n_step_findings": n_step,
+            "n_unit_findings": n_unit,
+            "n_duplicate_step_keys": n_duplicate_keys,
+            "critical": None if n_duplicate_keys is None else n_duplicate_keys > 0,
+            "step_attempt": self._written.get(("step", day)),
+            "unit_attempt": self._written.get(("unit", day)),
+            "file_date": day,
+        }
+        row = {name: old.get(name) if value is None else value for name, value in new.items()}
+        write_partition(self.spark.createDataFrame([row], RUN_SCHEMA), self.runs_path)
 
     def import_snapshots(self, step_history: DataFrame, unit_history: DataFrame | None = None) -> None:
         """Bring findings captured by earlier runs into the store, as completed runs.
@@ -186,14 +237,16 @@ class CaseStore:
         dates = [row["file_date"] for row in new_dates.distinct().collect()]
         if not dates:
             return
-        write_partition(steps_in, self.step_cases_path)
+        mark = F.lit(IMPORTED).alias("attempt")
+        write_partition(steps_in.select("*", mark), self.step_cases_path, "file_date", "attempt")
         if units_in is not None:
-            write_partition(units_in, self.unit_cases_path)
-        steps = self.step_cases().filter(F.col("file_date").isin(dates)).groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("n_step_findings")
+            write_partition(units_in.select("*", mark), self.unit_cases_path, "file_date", "attempt")
+        new = F.col("file_date").isin(dates) & (F.col("attempt") == IMPORTED)
+        steps = self._attempts(self.step_cases_path, STEP_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("n_step_findings"), F.first("attempt").alias("step_attempt")
         )
-        units = self.unit_cases().filter(F.col("file_date").isin(dates)).groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("n_unit_findings")
+        units = self._attempts(self.unit_cases_path, UNIT_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("n_unit_findings"), F.first("attempt").alias("unit_attempt")
         )
         dates = steps.join(units, "file_date", "full")
         summary = dates.select(
@@ -201,10 +254,15 @@ class CaseStore:
             F.coalesce("n_unit_findings", F.lit(0)).cast("long").alias("n_unit_findings"),
             F.lit(None).cast("long").alias("n_duplicate_step_keys"),
             F.lit(None).cast("boolean").alias("critical"),
+            "step_attempt",
+            "unit_attempt",
             "file_date",
         )
         write_partition(summary, self.runs_path)
 
     def import_history(self, history: DataFrame) -> None:
-        """Seed the cumulative case history with cases captured earlier."""
-        write_partition(history.select(*STEP_CASE_SCHEMA.fieldNames()), self.history_path)
+        """Seed the cumulative case history with cases of dates that it doesn't hold yet."""
+        held = self.history().select("file_date").distinct()
+        fresh = history.select(*STEP_CASE_SCHEMA.fieldNames()).join(held, "file_date", "left_anti")
+        if not fresh.isEmpty():
+            write_partition(fresh, self.history_path)

@@ -9,14 +9,12 @@ readers of the target see only committed files.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repairlens.plans.checks import flag_unknown_operation, flag_workorder_format
-from repairlens.plans.findings import narrow_step_findings
+from repairlens.plans.checks import workorder_passes
+from repairlens.plans.findings import label_array, narrow_step_findings
 from repairlens.plans.prepare import prepare_steps
 from repairlens.plans.rules import LABELS
 from repairlens.streaming.runner import overwrite_writer, read_extract_stream, start
@@ -46,8 +44,8 @@ def ingest_steps(
 
 def row_findings(prepared: DataFrame) -> DataFrame:
     """Row-local step findings (unknown operation, bad work order) of prepared steps."""
-    checks = [flag_unknown_operation, flag_workorder_format]
-    return reduce(DataFrame.unionByName, [narrow_step_findings(check(prepared)) for check in checks])
+    broken = label_array([(F.col("OPN_Map").isNull(), "unknown_operation"), (~workorder_passes(), "workorder_format")])
+    return narrow_step_findings(prepared.withColumn("dh_failure", F.explode(broken)))
 
 
 def stream_row_findings(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import bag
@@ -86,4 +85,6 @@ def test_semi_and_anti_joins_split_the_input(spark):
     matched = semi_join(t.process, t.units, keys)
     unmatched = anti_join(t.process, t.units, keys)
     assert bag(matched.unionByName(unmatched).collect()) == bag(t.process.collect())
-    assert matched.filter(F.col("serial_number").isNull()).count() >= 0
+    known = {tuple(r) for r in t.units.select(*keys).collect()}
+    assert all(tuple(r) in known for r in matched.select(*keys).collect())
+    assert not any(tuple(r) in known for r in unmatched.select(*keys).collect())
