@@ -153,7 +153,7 @@ def fit_examples(examples: DataFrame, documents: DataFrame) -> ExampleIndex:
     )
     id_type = documents.schema["id"].dataType.simpleString()
     counted = (
-        documents.join(F.broadcast(chosen), "id")  # at most MAX_EXAMPLES rows of two numbers
+        documents.select("id", "text").join(F.broadcast(chosen), "id")  # at most MAX_EXAMPLES rows of two numbers
         .mapInPandas(_term_counts, f"id {id_type}, label long, terms array<long>, counts array<long>")
         .checkpoint()
     )
