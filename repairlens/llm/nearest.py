@@ -73,13 +73,14 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame
     rows = vectors.select("id", "vector").filter(finite).filter(sound).withColumn("length", F.size("vector"))
     n, n_queries = rows.agg(F.count(F.lit(1)), F.count_if(F.expr(is_query))).first()
     down, across = max(1, math.ceil(n_queries / QUERY_BLOCK)), max(1, math.ceil(n / CANDIDATE_BLOCK))
-    number = F.monotonically_increasing_id()
+    # A hash, as all copies of a row need the same number: so each pair meets in exactly one tile.
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     queries = rows.filter(is_query).select(
-        "id", "vector", "length", (number % down).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("j")
+        "id", "vector", "length", block(down).alias("i"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("j")
     )
     candidates = rows.select(
         F.col("id").alias("other"), F.col("vector").alias("coordinates"), F.col("length").alias("dimensions"),
-        F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("down"), (number % across).cast("int").alias("across"),
+        F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("down"), block(across).alias("across"),
     )
 
     def tile(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:

@@ -95,6 +95,7 @@ def test_shards_are_even_runs(spark):
 
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("repairlens.llm.nearest.CANDIDATE_BLOCK", 40)
+    monkeypatch.setattr("repairlens.llm.nearest.QUERY_BLOCK", 3)
     rng = random.Random(5)
     rows = [(i, [float(rng.randint(-3, 3)) for _ in range(4)]) for i in range(200)]
     odd = [(200, None), (201, [0.0] * 4), (202, [1.0, None, 1.0, 1.0]), (203, [float("nan")] * 4), (204, [float("inf")] * 4), (None, [1.0] * 4)]
