@@ -1,21 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and labelled examples are TF-IDF vectors over words that tell toxic
-examples from others; a document's score is a vote of the examples with the
-largest cosine. The steps:
+Documents and labelled examples are vectors over all their words; a document's
+score is a vote of the examples with the largest cosine. The steps:
 
 1. ``fit_examples`` takes at most ``MAX_EXAMPLES`` labelled rows, chosen by a
-   hash of the id, and finds the words that occur in toxic examples more often
-   than chance explains. How many of *all* documents hold such a word gives its
-   inverse document frequency.
-2. The examples' vectors form an inverted index in blocks: for each word and
-   block of examples, the largest weight is known. A block whose bound (the sum
-   over the document's words of document weight times largest weight) can't
-   reach the k-th best cosine so far is not opened, so results are exact.
+   hash of the id, and weighs every word they hold: TF-IDF, with document
+   frequencies over *all* documents, times how much more the word tells toxic
+   examples from others than chance would. Words that tell nothing keep their
+   TF-IDF weight, so a document's cosine speaks of its whole text.
+2. The examples' vectors form an inverted index. Products over all words that a
+   document shares with any example are summed, so results are exact. Words that
+   no example holds count in the document's length.
 3. Votes are weighted by closeness and smoothed towards the share of toxic
    examples, which keeps scores calibrated when matches are few or distant.
 
-The index is bounded by ``MAX_EXAMPLES`` and ``MAX_TERMS`` whatever the size of
+The index is bounded by the words of ``MAX_EXAMPLES`` texts whatever the size of
 the corpus, so it is sent to every task; documents are never shuffled.
 """
 
@@ -32,10 +31,7 @@ from pyspark.sql import functions as F
 from repairlens.llm.hashing import WordHasher, batches
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_048
 NEIGHBOURS = 15
-BLOCK = 64
-_REMEMBERED = 100_000
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
@@ -43,64 +39,66 @@ def _encoded(texts: pd.Series) -> list[bytes]:
 
 
 def _term_counts(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words of each example and how often it holds them."""
+    """Distinct words of each example and how often it holds them, as the bytes of 64-bit numbers."""
     hasher = WordHasher(marks_split=True)
     for frame in rows:
         terms, counts = [], []
         for text in _encoded(frame["text"]):
             term, count = np.unique(hasher.words([text])[0], return_counts=True)
-            terms.append(term.view(np.int64))
-            counts.append(count.astype(np.int64))
+            terms.append(term.tobytes())
+            counts.append(count.astype(np.int64).tobytes())
         yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "terms": terms, "counts": counts})
 
 
-def _known_words(texts: pd.Series, terms: np.ndarray, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of texts: the (text, term) pairs that occur, as text * len(terms) + term, and their counts."""
+def _words_by_text(texts: pd.Series, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every text's place, distinct words and their counts; texts without words are left out."""
     for first, batch in batches(_encoded(texts)):
         words, owner = hasher.words(batch)
-        at = np.searchsorted(terms, words)
-        at[at == len(terms)] = 0
-        known = terms[at] == words if len(terms) else np.zeros(len(words), bool)
-        yield np.unique((owner[known] + first) * len(terms) + at[known], return_counts=True)
+        cuts = np.searchsorted(owner, np.arange(len(batch) + 1))
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), first):
+            if a < b:
+                yield i, *np.unique(words[a:b], return_counts=True)
+
+
+def _places(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in the sorted terms, and whether it is one of them."""
+    if not len(terms):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    return at, terms[at] == words
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as an inverted index with the largest weight per word and block."""
+    """Labelled examples as an inverted index."""
 
-    terms: np.ndarray  # sorted word hashes
-    idf: np.ndarray
+    terms: np.ndarray  # sorted hashes of all words of the examples
+    weights: np.ndarray  # of the terms
+    unseen: float  # weight of a word that no example holds
     ids: np.ndarray  # of the examples, by place
     labels: np.ndarray
     base: float  # smoothed share of toxic examples
-    unmatched: float  # the same among examples that hold none of the words
-    postings: list[tuple[np.ndarray, np.ndarray]]  # by term: places of examples, weights
-    block_max: np.ndarray  # terms x blocks
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first, ties to the lower place."""
-        bounds = weight @ self.block_max[term]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        scores = np.zeros(0)
-        places = np.zeros(0, np.int64)
-        place = np.concatenate([self.postings[t][0] for t in term])
-        value = np.concatenate([self.postings[t][1] * w for t, w in zip(term, weight, strict=True)])
-        rank = np.full(len(bounds), len(order))  # in which turn each block is opened
-        rank[order] = np.arange(len(order))
-        turn = rank[place // BLOCK]
-        opened, step = 0, 16
-        while opened < len(order):
-            if len(scores) == NEIGHBOURS and scores[-1] > bounds[order[opened]] + 1e-9:
-                break
-            now = (turn >= opened) & (turn < opened + step)
-            dots = np.bincount(place[now], value[now])
-            new = np.flatnonzero(dots)
-            places, scores = np.concatenate((places, new)), np.concatenate((scores, dots[new].round(12)))
-            best = np.lexsort((places, -scores))[:NEIGHBOURS]
-            places, scores = places[best], scores[best]
-            opened, step = opened + step, step * 2
-        return places, scores
+    unmatched: float  # the same among examples without words
+    ends: np.ndarray  # term t has the postings from ends[t] to ends[t + 1]
+    place: np.ndarray  # of the posting's example
+    value: np.ndarray  # of the term in the example's vector
+
+    def nearest(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the examples nearest to a text, nearest first, ties to the lower place."""
+        at, known = _places(self.terms, words)
+        vector = _vector(counts, np.where(known, self.weights[at], self.unseen) if len(self.terms) else self.unseen)
+        at, vector = at[known], vector[known]
+        if not len(at):
+            return np.zeros(0, np.int64), np.zeros(0)
+        runs = [slice(a, b) for a, b in zip(self.ends[at], self.ends[at + 1], strict=True)]
+        values = np.concatenate([self.value[r] for r in runs]) * np.repeat(vector, self.ends[at + 1] - self.ends[at])
+        cosines = np.bincount(np.concatenate([self.place[r] for r in runs]), values).round(12)
+        if len(cosines) > NEIGHBOURS:
+            places = np.flatnonzero(cosines >= max(np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS], 1e-12))
+        else:
+            places = np.flatnonzero(cosines)
+        best = places[np.lexsort((places, -cosines[places]))[:NEIGHBOURS]]
+        return best, cosines[best]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         if len(places) == 0:
@@ -109,32 +107,23 @@ class ExampleIndex:
         return float((weight @ self.labels[places] + self.base) / (weight.sum() + 1))
 
 
-def _weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    raw = (1 + np.log(counts)) * idf
+def _vector(counts: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+    raw = (1 + np.log(counts)) * weights
     return raw / np.sqrt(raw @ raw)
 
 
-def _telling_terms(counted: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Words over-represented in toxic examples, by a likelihood ratio that chance reaches less than once."""
-    held = (
-        counted.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
-        .filter("a >= 2")
-    )
-    n = n_toxic + n_clean
-    part = lambda seen, of, share: F.when(seen > 0, seen * F.log(seen / (of * share))).otherwise(0.0)
-    share = (F.col("a") + F.col("b")) / F.lit(float(n))
-    ratio = 2 * (
-        part(F.col("a"), n_toxic, share)
-        + part(F.col("b"), n_clean, share)
-        + part(n_toxic - F.col("a"), n_toxic, 1 - share)
-        + part(n_clean - F.col("b"), n_clean, 1 - share)
-    )
-    scored = held.withColumn("ratio", ratio).filter(F.col("a") * n_clean > F.col("b") * n_toxic)
-    tried = max(held.count(), 2)
-    best = scored.filter(F.col("ratio") > 2 * float(np.log(tried))).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS)
-    return np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
+def _telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Likelihood ratio of each word: how far its share of toxic and of clean examples differ beyond chance."""
+    if not (n_toxic and n_clean):
+        return np.zeros(len(toxic))
+    share = (toxic + clean) / (n_toxic + n_clean)
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    ratio = part(toxic, n_toxic * share) + part(clean, n_clean * share)
+    ratio += part(n_toxic - toxic, n_toxic * (1 - share)) + part(n_clean - clean, n_clean * (1 - share))
+    return np.maximum(2 * ratio, 0)
 
 
 def fit_examples(examples: DataFrame, documents: DataFrame) -> ExampleIndex:
@@ -154,65 +143,56 @@ def fit_examples(examples: DataFrame, documents: DataFrame) -> ExampleIndex:
     id_type = documents.schema["id"].dataType.simpleString()
     counted = (
         documents.select("id", "text").join(F.broadcast(chosen), "id")  # at most MAX_EXAMPLES rows of two numbers
-        .mapInPandas(_term_counts, f"id {id_type}, label long, terms array<long>, counts array<long>")
-        .checkpoint()
-    )
-    totals = {r.label: r.n for r in counted.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
-    terms = _telling_terms(counted, n_toxic, n_clean) if n_toxic and n_clean else np.empty(0, np.uint64)
-    idf = _idf(documents, terms)
-
-    signed = terms.view(np.int64).tolist()
-    known = counted.select(
-        "id", "label",
-        F.filter(F.arrays_zip("terms", "counts"), lambda x: x["terms"].isin(signed)).alias("known")
-        if signed else F.array().alias("known"),
+        .mapInPandas(_term_counts, f"id {id_type}, label long, terms binary, counts binary")
     )
-    labels, ids, rows = [], [], []
-    alone = [0, 0]
-    for r in known.orderBy("id", "label").toLocalIterator():  # at most MAX_EXAMPLES rows, MAX_TERMS words each
-        if not r.known:
-            alone[r.label] += 1
-            continue
-        place = np.searchsorted(terms, np.array([x.terms for x in r.known], np.int64).view(np.uint64))
-        rows.append((place, _weights(np.array([x.counts for x in r.known], float), idf[place])))
-        ids.append(r.id)
-        labels.append(r.label)
-    # Examples led by the same word stand together, so that few blocks hold large weights of a word.
-    order = sorted(range(len(rows)), key=lambda i: (rows[i][0][np.argmax(rows[i][1])], ids[i]))
+    rows = sorted(counted.toLocalIterator(), key=lambda r: (r.id, bytes(r.terms), bytes(r.counts)))
+    labels = np.array([r.label for r in rows], np.int64)
+    n_toxic, n_clean = int(labels.sum()), int((1 - labels).sum())
     base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
-    postings: list[tuple[np.ndarray, np.ndarray]] = []
-    block_max = np.zeros((len(terms), max(1, -(-len(rows) // BLOCK))))
-    if rows:
-        place = np.concatenate([np.full(len(rows[i][0]), k) for k, i in enumerate(order)])
-        term, weight = (np.concatenate([rows[i][x] for i in order]) for x in (0, 1))
-        np.maximum.at(block_max, (term, place // BLOCK), weight)
-        by_term = np.lexsort((place, term))
-        ends = np.searchsorted(term[by_term], np.arange(len(terms) + 1))
-        postings = [(place[x], weight[x]) for x in np.split(by_term, ends[1:-1])]
+    wordless = np.array([not r.terms for r in rows], bool)
+    sizes = np.array([len(r.terms) // 8 for r in rows], np.int64)
+    place = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+    words = np.frombuffer(b"".join(r.terms for r in rows), np.uint64)
+    counts = np.frombuffer(b"".join(r.counts for r in rows), np.int64)
+    ids = np.array([r.id for r in rows])
+    del rows
+
+    terms, term = np.unique(words, return_inverse=True)
+    held = np.bincount(term, minlength=len(terms))
+    toxic = np.bincount(term[labels[place] == 1], minlength=len(terms))
+    weights = _idf(documents, terms) * np.sqrt(1 + _telling(toxic, held - toxic, n_toxic, n_clean))
+    value = (1 + np.log(counts)) * weights[term]
+    value /= np.sqrt(np.bincount(place, value * value, minlength=len(ids)))[place]
+    by_term = np.argsort(term, kind="stable")
     return ExampleIndex(
-        terms, idf, np.array([ids[i] for i in order]), np.array([labels[i] for i in order], float), base,
-        (alone[1] + base) / (sum(alone) + 1), postings, block_max,
+        terms, weights, float(np.log(1 + len(ids)) + 1), ids, labels.astype(float), base,
+        (float(labels[wordless].sum()) + base) / (int(wordless.sum()) + 1),
+        np.concatenate(([0], np.cumsum(held))), place[by_term], value[by_term],
     )
 
 
 def _idf(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
     """Inverse document frequencies of the terms over all documents."""
+    if not len(terms):
+        return np.empty(0)
+    shared = documents.sparkSession.sparkContext.broadcast(terms)
 
     def count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, held, n = WordHasher(marks_split=True), np.zeros(len(terms), np.int64), 0
+        known = shared.value
+        hasher, held, n = WordHasher(marks_split=True), np.zeros(len(known), np.int64), 0
         for frame in rows:
             n += len(frame)
-            for pairs, _ in _known_words(frame["text"], terms, hasher):
-                held += np.bincount(pairs % max(len(terms), 1), minlength=len(terms))
-        yield pd.DataFrame({"term": np.arange(-1, len(terms)), "n": np.concatenate(([n], held))})
+            for _, words, _ in _words_by_text(frame["text"], hasher):
+                at, found = _places(known, words)
+                held[at[found]] += 1
+        some = np.flatnonzero(held)
+        yield pd.DataFrame({"term": np.concatenate(([-1], some)), "n": np.concatenate(([n], held[some]))})
 
-    if not len(terms):
-        return np.empty(0)
     sums = documents.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = {r.term: r.n for r in sums.collect()}
-    held = np.array([found.get(i, 0) for i in range(len(terms))])
-    return np.log((1 + found.get(-1, 0)) / (1 + held)) + 1
+    found = sums.toArrow()
+    held = np.zeros(len(terms) + 1, np.int64)  # the last one is the number of documents
+    held[found["term"].to_numpy()] = found["n"].to_numpy()
+    return np.log((1 + held[-1]) / (1 + held[:-1])) + 1
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -227,26 +207,15 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def score(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, hasher = shared.value, WordHasher(marks_split=True)
-        seen: dict[bytes, tuple[float, list[dict]]] = {}
-        nothing = (model.unmatched, [])
         for frame in rows:
-            found = [nothing] * len(frame)
-            for pairs, counts in _known_words(frame["text"], model.terms, hasher):
-                owner, term = np.divmod(pairs, max(len(model.terms), 1))
-                cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if len(owner) else []
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    weight = _weights(counts[a:b].astype(float), model.idf[term[a:b]])
-                    key = term[a:b].tobytes() + weight.round(9).tobytes()
-                    if key not in seen:
-                        if len(seen) >= _REMEMBERED:
-                            seen.clear()
-                        places, cosines = model.nearest(term[a:b], weight)
-                        near = [
-                            {"id": int(i), "label": int(y), "cosine": float(c)}
-                            for i, y, c in zip(model.ids[places], model.labels[places], cosines, strict=True)
-                        ]
-                        seen[key] = (model.vote(places, cosines), near)
-                    found[owner[a]] = seen[key]
+            found: list[tuple[float, list[dict]]] = [(model.unmatched, [])] * len(frame)
+            for i, words, counts in _words_by_text(frame["text"], hasher):
+                places, cosines = model.nearest(words, counts)
+                near = [
+                    {"id": int(e), "label": int(y), "cosine": float(c)}
+                    for e, y, c in zip(model.ids[places], model.labels[places], cosines, strict=True)
+                ]
+                found[i] = (model.vote(places, cosines), near)
             yield pd.DataFrame({"id": frame["id"], "score": [f[0] for f in found], "evidence": [f[1] for f in found]})
 
     return documents.select("id", "text").mapInPandas(

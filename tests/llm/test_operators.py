@@ -119,6 +119,14 @@ def test_classifiers_tell_new_texts_apart(spark):
     assert got[1000].evidence[0].label == 1
     assert {r.score for r in score_toxicity(texts, fit_examples(labels.limit(0), texts)).collect()} == {0.5}
 
+    # One listed word in a long made-up text gives a small cosine with the example that is only that word.
+    rows = [(i, f"{prose(i, 60)} {'moron' if i % 4 == 0 else ''}", "x") for i in range(160)]
+    rows += [(i, "moron", "x") for i in range(160, 180)] + [(1000, prose(7000, 1500) + " moron", "x")]
+    texts = spark.createDataFrame(rows, TEXT)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i >= 160)) for i in range(180)], "id long, label int")
+    long = next(r for r in score_toxicity(texts, fit_examples(labels, texts)).collect() if r.id == 1000)
+    assert 0 < max(e.cosine for e in long.evidence) < 0.5
+
     rows = [(i, prose(i, 80) if i % 2 else " | ".join([prose(i, 1)] * 80), "x") for i in range(200)] + [(200, None, "x")]
     statistics = text_statistics(spark.createDataFrame(rows, TEXT))
     labels = spark.createDataFrame([(i, i % 2) for i in range(150)], "id long, label int")
