@@ -18,25 +18,42 @@ from repairlens.llm.near_duplicates import near_duplicate_classes
 from repairlens.session import checkpoint_root
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``; a null id counts as an id."""
-    wanted = ids.select(F.col("doc_id").alias("__wanted")).distinct()
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("__wanted")), "left_semi")
+ROW = "__row"  # tells rows apart, as a doc_id may be null or repeated
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, written so that every read finds the same numbers."""
+    if ROW in docs.columns:
+        return docs
+    path = f"{checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose number is an ``id`` of ``rows``."""
+    return docs.join(rows.select(F.col("id").alias(ROW)), ROW, "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the nearest labelled examples don't call toxic."""
-    return _keep(docs, queries.toxicity_scores(spark, sf_dir, docs).filter("predicted = 0"))
+    docs = _keyed(spark, docs)
+    return _keep(docs, queries.score_toxic(spark, sf_dir, docs, ROW).filter(F.col("score") < queries.TOXIC_FROM))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is good enough."""
-    return _keep(docs, queries.quality_scores(spark, sf_dir, docs).filter("predicted = 1"))
+    docs = _keyed(spark, docs)
+    return _keep(docs, queries.score_good(spark, sf_dir, docs, ROW).filter(F.col("score") >= queries.GOOD_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the least id."""
-    return _keep(docs, near_duplicate_classes(docs).filter("kept")).dropDuplicates(["doc_id"])
+    """One document of each class of near duplicates: the one with the least id, null last."""
+    docs = _keyed(spark, docs)
+    classes = near_duplicate_classes(docs, ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("id"))
+    first = docs.select("doc_id", ROW).join(classes, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return _keep(docs, first.select("first.id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     taken = taken.select(F.col("id").alias("__id"), F.col("source").alias("__s"), F.col("size").alias("__z"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__s")) & (size == F.col("__z"))
     repeated = docs.join(taken, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    return repeated.select(*docs.columns).drop(ROW)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,16 +33,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _identified(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").alias("id"), "text")
+def _identified(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    return documents.select(F.col(key).alias("id"), "text")
 
 
-def _training_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
-    return (
-        table(spark, sf_dir, "labels")
-        .filter(~held_out(F.col("doc_id")))
-        .select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
-    )
+def _training_labels(spark: SparkSession, sf_dir: str, label: str, documents: DataFrame, key: str) -> DataFrame:
+    labels = table(spark, sf_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+    if key != "doc_id":
+        labels = labels.join(documents.select("doc_id", key), "doc_id")
+    return labels.select(F.col(key).alias("id"), "label")
 
 
 def _decided(scores: DataFrame, threshold: float) -> DataFrame:
@@ -51,22 +50,30 @@ def _decided(scores: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def score_toxic(spark: SparkSession, sf_dir: str, documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``id`` (the column ``key``), toxicity ``score`` and ``evidence`` of every document."""
+    texts = _identified(documents, key)
+    return score_toxicity(texts, fit_examples(_training_labels(spark, sf_dir, "toxic", documents, key), texts))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, with the labelled examples that speak for it."""
-    texts = _identified(table(spark, sf_dir, "documents") if documents is None else documents)
-    index = fit_examples(_training_labels(spark, sf_dir, "toxic"), texts)
-    scored = _decided(score_toxicity(texts, index), TOXIC_FROM)
+    scored = _decided(score_toxic(spark, sf_dir, table(spark, sf_dir, "documents")), TOXIC_FROM)
     return scored.select("doc_id", "held_out", "score", "predicted", "evidence")
 
 
-def quality_scores(spark: SparkSession, sf_dir: str, documents: DataFrame | None = None) -> DataFrame:
-    """Quality of every document's text."""
-    texts = _identified(table(spark, sf_dir, "documents") if documents is None else documents)
-    statistics = text_statistics(texts).checkpoint()
-    labels = _training_labels(spark, sf_dir, "quality").filter("label is not null")
+def score_good(spark: SparkSession, sf_dir: str, documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``id`` (the column ``key``) and quality ``score`` of every document."""
+    statistics = text_statistics(_identified(documents, key)).checkpoint()
+    labels = _training_labels(spark, sf_dir, "quality", documents, key).filter("label is not null")
     labels = labels.groupBy("id").agg(F.max("label").alias("label"))
-    scores = score_quality(statistics, fit_discriminant(statistics.join(labels, "id")))
-    return _decided(scores, GOOD_FROM).select("doc_id", "held_out", "score", "predicted")
+    return score_quality(statistics, fit_discriminant(statistics.join(labels, "id")))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document's text."""
+    scored = _decided(score_good(spark, sf_dir, table(spark, sf_dir, "documents")), GOOD_FROM)
+    return scored.select("doc_id", "held_out", "score", "predicted")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
