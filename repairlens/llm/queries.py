@@ -7,10 +7,12 @@ content under that folder and returns one result frame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repairlens.llm.importance import resample
 from repairlens.llm.mixing import copy_counts, target_sizes
 from repairlens.llm.near_duplicates import near_duplicate_classes
 from repairlens.llm.nearest import nearest_vectors
@@ -18,6 +20,9 @@ from repairlens.llm.pieces import encode_texts
 from repairlens.llm.quality import fit_discriminant, score_quality, text_statistics
 from repairlens.llm.sharding import balanced_shards
 from repairlens.llm.toxicity import fit_examples, score_toxicity
+from repairlens.llm.warc import page_id, read_archives, write_archives
+from repairlens.llm.whitening import whiten
+from repairlens.session import checkpoint_root
 
 #: Scores from which a document counts as toxic, and as good enough.
 TOXIC_FROM = 0.5
@@ -138,3 +143,24 @@ def piece_tokens(
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = _identified(table(spark, sf_dir, "documents") if documents is None else documents)
     return encode_texts(texts, path, check=True).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_resample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    drawn = resample(_identified(table(spark, sf_dir, "documents")), table(spark, sf_dir, "benchmark"), longest=1)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the archives of all pages hold, read back from them after writing."""
+    folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(table(spark, sf_dir, "pages").withColumnRenamed("page_id", "id"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id(F.col("refers_to")).alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings along their 32 leading components, each scaled to variance 1."""
+    vectors = table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whiten(vectors).withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
