@@ -47,7 +47,7 @@ def leading_eigenvectors(multiply: Callable[[np.ndarray], np.ndarray], size: int
     Rayleigh-Ritz step is exact, so the search always ends.
     """
     k = min(k, size)
-    width, worst = min(size, k + max(8, k // 2)), math.inf
+    width, worst = min(size, k + max(8, 3 * k // 4)), math.inf
     random = np.random.Generator(np.random.PCG64(seed))
     block = random.standard_normal((size, width))
     while True:
