@@ -9,6 +9,10 @@ Examples::
         --mapping /data/ref/operations_mapping.parquet --target /data/steps \\
         --checkpoint /shared/ckpt/steps --every "1 minute"
 
+    spark-submit -m repairlens.cli audit --extracts /in/2026-01-05 --store /audit --format csv \\
+        --timestamp-format "dd/MM/yyyy HH:mm:ss" --null-token NA --null-token "" --single-line --history
+    python -m repairlens.cli review --store /audit --run-date 2026-01-05 --target /out/review
+
 ``--extracts`` is a folder with one table per extract (``<name>.parquet`` or,
 with ``--format csv``, ``<name>.csv``). The store keeps snapshots, reports and
 run summaries between runs; ``spark.checkpoint.dir`` must name a shared
@@ -21,9 +25,11 @@ import argparse
 import datetime as dt
 import json
 
-from repairlens.plans.audit import run_audit
+from repairlens.plans.audit import run_audit, update_case_history
+from repairlens.plans.findings import review_run
 from repairlens.session import build_session
 from repairlens.sources.case_store import CaseStore
+from repairlens.sources.csv_io import DEFAULT_NA_TOKENS
 from repairlens.sources.extracts import ingest_extracts, load_extracts, typed_extract
 from repairlens.sources.schemas import EXTRACTS
 from repairlens.streaming import status as stream_status
@@ -54,18 +60,38 @@ STREAMS = {
 }
 
 
+def _add_reading(parser: argparse.ArgumentParser) -> None:
+    """Options that say how a delivery is written."""
+    parser.add_argument("--extracts", required=True)
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--timestamp-format", action="append", default=[], help="pattern of timestamps in text; default: ISO")
+    parser.add_argument("--null-token", action="append", help="CSV text that stands for a missing value; may be repeated")
+    parser.add_argument("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
+
+
+def _reading(args: argparse.Namespace) -> dict:
+    """The same options as arguments of ``load_extracts``."""
+    options = {"fmt": args.format, "timestamp_formats": tuple(args.timestamp_format)}
+    if args.format == "csv":
+        options |= {"na_tokens": tuple(DEFAULT_NA_TOKENS if args.null_token is None else args.null_token), "multi_line": not args.single_line}
+    return options
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="repairlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     audit = sub.add_parser("audit", help="run the daily audit for one run date")
-    audit.add_argument("--extracts", required=True)
+    _add_reading(audit)
     audit.add_argument("--store", required=True)
     audit.add_argument("--run-date", default=dt.date.today().isoformat())
-    audit.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    audit.add_argument("--history", action="store_true", help="also add the run's new cases to the cumulative history")
+    review = sub.add_parser("review", help="write the review sheet of a stored run")
+    review.add_argument("--store", required=True)
+    review.add_argument("--run-date", required=True)
+    review.add_argument("--target", required=True)
     ingest = sub.add_parser("ingest", help="validate a delivery and store it as typed tables")
-    ingest.add_argument("--extracts", required=True)
+    _add_reading(ingest)
     ingest.add_argument("--target", required=True)
-    ingest.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     stream = sub.add_parser("stream", help="process extract files as they land")
     stream.add_argument("kind", choices=sorted(STREAMS))
     stream.add_argument("--landing", required=True, help="folder the extract files land in")
@@ -83,7 +109,8 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
         return 0
     if args.command == "audit":
-        result = run_audit(spark, load_extracts(spark, args.extracts, args.format), CaseStore(spark, args.store), args.run_date)
+        store = CaseStore(spark, args.store)
+        result = run_audit(spark, load_extracts(spark, args.extracts, **_reading(args)), store, args.run_date)
         summary = {
             "run_date": str(result.run_date),
             "previous_run_date": str(result.previous_run_date) if result.previous_run_date else None,
@@ -93,9 +120,15 @@ def main(argv: list[str] | None = None) -> int:
             "new_unit_cases": result.new_unit_cases.count(),
             "critical": result.critical,
         }
+        if args.history:
+            history = update_case_history(spark, result.step_findings, store, args.run_date)
+            summary["history_cases"] = history.count()
         print(json.dumps(summary))
+    elif args.command == "review":
+        sheet = review_run(CaseStore(spark, args.store).step_cases(), args.run_date)
+        sheet.write.mode("overwrite").parquet(args.target)
     else:
-        for row in ingest_extracts(spark, args.extracts, args.target, args.format).collect():
+        for row in ingest_extracts(spark, args.extracts, args.target, **_reading(args)).collect():
             print(f"{row['table_name']}\t{row['row_count']}")
     return 0
 

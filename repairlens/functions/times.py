@@ -25,12 +25,23 @@ def _fail(message: str, text: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(text.cast("string"), F.lit("null"))))
 
 
+def _parsed_as(text: Column, fmt: str) -> Column:
+    """``text`` read by one pattern; null when it doesn't fit.
+
+    The text is read as a time in UTC and counted from 1970, so the session's
+    time zone and its daylight saving play no part.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X"))
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def parse_timestamp_text(value, data_type=None, formats: tuple[str, ...] = ()) -> Column:
     """Naive timestamp from a column of text, date or timestamp values.
 
-    Text is parsed as ISO ``yyyy-MM-dd[ HH:mm:ss[.ffffff]]`` first, then with
-    each pattern in ``formats``. Non-null text that matches none of them fails
-    the job. ``data_type`` is the column's current type when known; typed
+    Text is parsed with the patterns in ``formats``, in their order, or as ISO
+    ``yyyy-MM-dd[ HH:mm:ss[.ffffff]]`` when none are given. Non-null text that
+    matches none of them fails the job. ``data_type`` is the column's current type when known; typed
     columns are cast without parsing.
     """
     col = as_column(value)
@@ -39,10 +50,7 @@ def parse_timestamp_text(value, data_type=None, formats: tuple[str, ...] = ()) -
     if isinstance(data_type, (DateType, TimestampType)):
         return col.cast("timestamp_ntz")
     text = col.cast("string") if data_type is not None and not isinstance(data_type, StringType) else col
-    candidates = [text.try_cast("timestamp_ntz")]
-    for fmt in formats:
-        candidates.append(F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
-    parsed = F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
+    parsed = F.coalesce(*(_parsed_as(text, fmt) for fmt in formats)) if formats else text.try_cast("timestamp_ntz")
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNotNull(), parsed
     ).otherwise(_fail("unparsable timestamp: ", text).cast("timestamp_ntz"))

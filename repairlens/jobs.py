@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.functions import identifiers as ids
-from repairlens.plans import analytics, checks, findings, status
+from repairlens.plans import analytics, checks, findings, links, status, steps, timeline
 from repairlens.plans.audit import run_audit, run_unit_audit, update_case_history
 from repairlens.plans.prepare import PreparedTables
 from repairlens.session import work_folder
@@ -424,3 +424,41 @@ def rework_loops(spark: SparkSession, root: str) -> DataFrame:
     per_family = loops.groupBy("OPN_Map").count().withColumnRenamed("count", "n_units")
     write_csv_report(per_family, f"{work_folder(spark, 'rework-loops', root)}/units_per_family")
     return loops
+
+
+# -- for the data owners ---------------------------------------------------------
+
+
+def stored_run_review(spark: SparkSession, root: str, run_date="2025-12-24") -> DataFrame:
+    """Review sheet of a stored run: each flagged step with its labels, the new ones, and since when."""
+    return findings.review_run(step_history(spark, root), run_date)
+
+
+def publish_clean_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Steps with a key of their own; writes them as a table, and the clashing ones as another."""
+    return steps.publish_clean_steps(spark, ex.load_extracts(spark, root).process_steps, work_folder(spark, "clean-steps", root))
+
+
+def trace_unmatched_steps(spark: SparkSession, root: str) -> DataFrame:
+    """For each step without a portal unit, the unit it most likely belongs to."""
+    return links.trace_unmatched_steps(tables(spark, root))
+
+
+def check_broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that point to a missing parent, counted per table; also writes the rows."""
+    return links.broken_links(spark, ex.load_extracts(spark, root), work_folder(spark, "broken-links", root))
+
+
+def unit_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded event of each portal unit."""
+    return timeline.unit_timeline(tables(spark, root), step_history(spark, root), unit_history(spark, root))
+
+
+def suggest_serial_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Portal serials one typing slip away from those that only the shop floor has."""
+    return links.suggest_serial_corrections(ex.load_extracts(spark, root))
+
+
+def overlapping_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Steps during which the same serial was checked in elsewhere."""
+    return steps.overlapping_steps(ex.load_extracts(spark, root).process_steps)

@@ -8,11 +8,11 @@ checks never run twice and an executor lost after the write costs nothing.
 
 Order of the writes, each replacing only this run date's output:
 
-1. step and unit snapshots (Parquet, partition ``file_date=run_date``);
+1. step and unit findings (Parquet, in a folder of this attempt);
 2. one CSV folder of step findings split by rule (rules without rows make no
    folder), the unit report (a header even when empty), duplicate step keys;
 3. new step and unit cases against the latest *completed* earlier run;
-4. the run's summary row, which marks it complete.
+4. the date's published snapshots, then the run's summary row, which marks it complete.
 
 A run that stops midway leaves no summary row, so it is never used as the
 baseline, and its rerun replaces whatever it wrote.
@@ -20,6 +20,7 @@ baseline, and its rerun replaces whatever it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from repairlens.functions.times import as_date
 from repairlens.plans.checks import duplicate_steps
 from repairlens.plans.findings import new_cases, rule_name, step_findings, unit_findings
 from repairlens.plans.prepare import PreparedTables
-from repairlens.sources.case_store import CaseStore, write_partition
+from repairlens.sources.case_store import CaseStore
 from repairlens.sources.csv_io import write_csv_report
 from repairlens.sources.extracts import Extracts, assert_required_columns
 from repairlens.sources.schemas import STEP_CASE_SCHEMA, STEP_FINDING_NAMES
@@ -108,7 +109,8 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
     other date; ``file_date`` is ignored when matching. A case that already
     carries a ``file_date`` other than ``run_date`` fails the job. Only
     ``run_date``'s partition is written, replacing it on a rerun, also when no
-    case is new any more. Returns the whole history after the update.
+    case is new any more. Returns the whole history after the update, which can
+    still be read after the date is run again.
     """
     day = as_date(run_date)
     if "file_date" in findings.columns:
@@ -117,13 +119,38 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
         misdated = findings.filter(F.col("file_date").isNotNull() & (F.col("file_date") != F.lit(day)))
         if not misdated.isEmpty():
             raise ValueError(f"incoming cases carry a file_date other than the run date {day}")
-    incoming = findings.select(*STEP_FINDING_NAMES, F.lit(day).alias("file_date"))
-    known = store.history().filter(F.col("file_date") != F.lit(day)).select(*STEP_FINDING_NAMES)
-    fresh = new_cases(incoming, known, STEP_FINDING_NAMES)
-    # Cut the lineage to the history before writing into it: the new cases are
-    # materialised in the session's checkpoint folder first.
-    fresh = fresh.checkpoint(eager=True)
-    held = store.history().filter(F.col("file_date") == F.lit(day))
-    if not fresh.isEmpty() or not held.isEmpty():
-        fresh.select(*STEP_FINDING_NAMES).write.mode("overwrite").parquet(f"{store.history_path}/file_date={day}")
-    return store.history()
+    known = store.history().filter(F.col("file_date") != F.lit(day))
+    return _add_to_history(findings, known, store, day)
+
+
+def _add_to_history(findings: DataFrame, known: DataFrame, store: CaseStore, day) -> DataFrame:
+    """Store the findings that ``known`` lacks as the day's part of the history; ``known`` with them."""
+    # The new cases are written to the session's checkpoint folder first, so the history can be read while its
+    # part is replaced, and the result stays readable when the day is run again.
+    fresh = new_cases(findings.select(*STEP_FINDING_NAMES), known.select(*STEP_FINDING_NAMES)).checkpoint()
+    store.write_history(fresh, day)
+    return known.unionByName(fresh.withColumn("file_date", F.lit(day)))
+
+
+def rebuild_case_history(store: CaseStore, run_dates: list, delivery: Callable[[object], Extracts], again: bool = False) -> DataFrame:
+    """Audit several past dates in order and build the cumulative case history from them.
+
+    ``delivery`` gives the extracts as they stood on a run date. Each date adds
+    the findings that equal no case of an earlier date, so cleared cases stay
+    and no case stands under two dates. A date's part is complete once it is
+    recorded; after a stop, the next call goes on with the first date that is
+    not. With ``again`` all dates are audited anew. Returns the history up to
+    the last date.
+    """
+    days = sorted({as_date(d) for d in run_dates})
+    done = [] if again else store.history_dates()
+    for i, day in enumerate(days):
+        if day in done:
+            continue
+        # What later dates hold was compared with the old state of this one.
+        done = [d for d in done if d < day]
+        earlier = F.col("file_date").isin(days[:i]) if i else F.lit(False)
+        extracts = delivery(day)
+        assert_required_columns(extracts.as_dict())
+        _add_to_history(step_findings(PreparedTables(extracts)), store.history().filter(earlier), store, day)
+    return store.history().filter(F.col("file_date").isin(days))

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairlens.functions.identifiers import split_workorder
+from repairlens.functions.times import as_date
 from repairlens.operators.joins import bag_difference, null_safe_key
 from repairlens.plans.checks import READING_KEY, STEP_CHECKS, open_unit_absent
 from repairlens.plans.prepare import PreparedTables
 from repairlens.plans.rules import ALL_RULES, DIAGNOSIS_OPERATIONS, LABELS, SHIPPED, STEP_RULES
+from repairlens.sources.case_store import latest_date_before
 from repairlens.sources.schemas import PREPARED_STEP_COLUMNS, STEP_FINDING_NAMES, UNIT_FINDING_NAMES, UNIT_KEY
 
 
@@ -166,6 +168,30 @@ def group_failures(findings: DataFrame, drop_null_keys: bool = False, separator:
     return grouped.select(*keys, joined.alias("dh_failure"))
 
 
+def review_run(history: DataFrame, run_date) -> DataFrame:
+    """One line per step that the stored run of ``run_date`` flagged, for reviewers.
+
+    ``history`` holds the findings of stored runs with their ``file_date``; the
+    extracts are not needed. ``labels`` are the step's labels in that run,
+    ``new_labels`` those that the run before it didn't hold for the same row,
+    ``first_seen`` is the first run up to this one that flagged the row at all.
+    Later runs and repeated rows don't matter. A label is one of a few rules, so
+    the lists stay short, and the history is grouped once.
+    """
+    day = F.lit(as_date(run_date))
+    keys = [c for c in STEP_FINDING_NAMES if c != "dh_failure"]
+    previous = F.lit(latest_date_before(history.select("file_date"), run_date)).cast("date")
+
+    def labels_of(date: Column) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("file_date") == date, F.col("dh_failure"))))
+
+    grouped = history.filter(F.col("file_date") <= day).groupBy(*keys).agg(
+        labels_of(day).alias("labels"), labels_of(previous).alias("__before"), F.min("file_date").alias("first_seen")
+    )
+    flagged = grouped.filter(F.size("labels") > 0)
+    return flagged.select(*keys, "labels", F.array_except("labels", "__before").alias("new_labels"), "first_seen")
+
+
 def new_cases(findings: DataFrame, previous: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Findings equal on every column (null equal to null) to no previous case.
 

@@ -2,11 +2,13 @@
 
 Layout under the store's root (a shared folder every executor can reach)::
 
-    step_cases/file_date=YYYY-MM-DD/attempt=.../   step findings of each attempt (Parquet)
-    unit_cases/file_date=YYYY-MM-DD/attempt=.../   unit findings of each attempt (Parquet)
+    step_cases/file_date=YYYY-MM-DD/   step findings of the date's run (Parquet), for other programs to read
+    unit_cases/file_date=YYYY-MM-DD/   unit findings of the date's run
     runs/file_date=YYYY-MM-DD/         one summary row per *completed* run
     case_history/file_date=YYYY-MM-DD/ cumulative history of first-seen cases
+    history_runs/file_date=YYYY-MM-DD/ one row per date whose history part is complete
     reports/YYYYMMDD/...               CSV reports of each run
+    attempts/...                       what each attempt of a run wrote
 
 Each run writes only its own date's partitions and writes its summary row,
 which names the attempts that count, last. The baseline of a run is the
@@ -48,6 +50,8 @@ RUN_SCHEMA = StructType(
         StructField("file_date", DateType(), True),
     ]
 )
+# One row per date of the cumulative history; without a count while the date's part is being written.
+HISTORY_RUN_SCHEMA = StructType([StructField("n_new_cases", LongType(), True), StructField("file_date", DateType(), True)])
 # Snapshots brought in from an earlier case history.
 IMPORTED = "imported"
 
@@ -107,12 +111,13 @@ def load_previous_cases(spark: SparkSession, path: str, run_date, clean_serial:
 class CaseStore:
     """Findings of completed runs, dated reports and the cumulative case history.
 
-    Every attempt of a run writes its snapshots into folders of its own, and the
-    run's summary row, written last, names the attempts that count. A repeated
-    date therefore never mixes with its earlier attempt, an attempt that stops
-    midway changes nothing, and frames read from an older attempt stay readable.
-    Folders of attempts that no summary names can be removed by the storage's
-    own retention rules.
+    Every attempt of a run first writes its findings into a folder of its own.
+    When all its outputs are there, they replace the date's published snapshot,
+    and the run's summary row, written last, names the attempts that count.
+    Reads go through that row. So a snapshot table holds each date once, an
+    attempt that stops midway is never taken for a result, and frames read from
+    an older attempt stay readable. Folders of attempts that no summary names
+    can be removed by the storage's own retention rules.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -137,6 +142,13 @@ class CaseStore:
     def history_path(self) -> str:
         return f"{self.root}/case_history"
 
+    @property
+    def history_runs_path(self) -> str:
+        return f"{self.root}/history_runs"
+
+    def attempts_path(self, grain: str) -> str:
+        return f"{self.root}/attempts/{grain}_cases"
+
     def report_path(self, run_date, name: str) -> str:
         return f"{self.root}/reports/{run_date_folder(run_date)}/{name}"
 
@@ -148,21 +160,22 @@ class CaseStore:
         """Latest completed run strictly before ``run_date`` that captured findings of this grain."""
         return latest_date_before(self.runs().filter(F.col(f"{grain}_attempt").isNotNull()).select("file_date"), run_date)
 
-    def _attempts(self, path: str, schema: StructType) -> DataFrame:
-        return read_or_empty(self.spark, path, StructType([*schema.fields, StructField("attempt", StringType(), True)]))
+    def _attempts(self, grain: str, schema: StructType) -> DataFrame:
+        columns = StructType([*schema.fields, StructField("attempt", StringType(), True)])
+        return read_or_empty(self.spark, self.attempts_path(grain), columns)
 
-    def _cases(self, grain: str, path: str, schema: StructType) -> DataFrame:
+    def _cases(self, grain: str, schema: StructType) -> DataFrame:
         counted = self.runs().select("file_date", F.col(f"{grain}_attempt").alias("attempt"))
-        return self._attempts(path, schema).join(counted, ["file_date", "attempt"], "left_semi").select(*schema.fieldNames())
+        return self._attempts(grain, schema).join(counted, ["file_date", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def step_cases(self) -> DataFrame:
         """Step findings of all completed runs."""
-        return self._cases("step", self.step_cases_path, STEP_CASE_SCHEMA)
+        return self._cases("step", STEP_CASE_SCHEMA)
 
     def unit_cases(self) -> DataFrame:
-        return self._cases("unit", self.unit_cases_path, UNIT_CASE_SCHEMA)
+        return self._cases("unit", UNIT_CASE_SCHEMA)
 
-    def _snapshot(self, grain: str, path: str, schema: StructType, file_date) -> DataFrame:
+    def _snapshot(self, grain: str, schema: StructType, file_date) -> DataFrame:
         """The findings this store object wrote for the date, or else those of its completed run."""
         day = None if file_date is None else as_date(file_date)
         attempt = self._written.get((grain, day))
@@ -172,37 +185,41 @@ class CaseStore:
         fields = StructType([f for f in schema.fields if f.name != "file_date"])
         if not attempt:
             return self.spark.createDataFrame([], fields)
-        return read_or_empty(self.spark, f"{path}/file_date={day}/attempt={attempt}", fields)
+        return read_or_empty(self.spark, f"{self.attempts_path(grain)}/file_date={day}/attempt={attempt}", fields)
 
     def step_snapshot(self, file_date) -> DataFrame:
         """Step findings captured by the run of ``file_date`` (none for ``None``)."""
-        return self._snapshot("step", self.step_cases_path, STEP_CASE_SCHEMA, file_date).select(*STEP_FINDING_NAMES)
+        return self._snapshot("step", STEP_CASE_SCHEMA, file_date).select(*STEP_FINDING_NAMES)
 
     def unit_snapshot(self, file_date) -> DataFrame:
-        return self._snapshot("unit", self.unit_cases_path, UNIT_CASE_SCHEMA, file_date).select(*UNIT_FINDING_NAMES)
+        return self._snapshot("unit", UNIT_CASE_SCHEMA, file_date).select(*UNIT_FINDING_NAMES)
 
     def history(self) -> DataFrame:
         return read_or_empty(self.spark, self.history_path, STEP_CASE_SCHEMA)
 
     # -- writing -------------------------------------------------------------
-    def _write_snapshot(self, grain: str, path: str, findings: DataFrame, run_date) -> None:
+    def _write_snapshot(self, grain: str, findings: DataFrame, run_date) -> None:
         day, attempt = as_date(run_date), uuid.uuid4().hex
-        findings.write.parquet(f"{path}/file_date={day}/attempt={attempt}")
+        findings.write.parquet(f"{self.attempts_path(grain)}/file_date={day}/attempt={attempt}")
         self._written[grain, day] = attempt
 
     def write_step_snapshot(self, findings: DataFrame, run_date) -> None:
-        self._write_snapshot("step", self.step_cases_path, findings.select(*STEP_FINDING_NAMES), run_date)
+        self._write_snapshot("step", findings.select(*STEP_FINDING_NAMES), run_date)
 
     def write_unit_snapshot(self, findings: DataFrame, run_date) -> None:
-        self._write_snapshot("unit", self.unit_cases_path, findings.select(*UNIT_FINDING_NAMES), run_date)
+        self._write_snapshot("unit", findings.select(*UNIT_FINDING_NAMES), run_date)
 
     def mark_complete(self, run_date, n_step: int | None, n_unit: int | None, n_duplicate_keys: int | None) -> None:
-        """Record the run as complete; called only after all its outputs are written.
+        """Publish the run's snapshots and record it as complete; called only after all its outputs are written.
 
         None stands for a part that this run left alone; what an earlier run of
         the date recorded for it stays.
         """
         day = as_date(run_date)
+        if ("step", day) in self._written:
+            self.step_snapshot(day).write.mode("overwrite").parquet(f"{self.step_cases_path}/file_date={day}")
+        if ("unit", day) in self._written:
+            self.unit_snapshot(day).write.mode("overwrite").parquet(f"{self.unit_cases_path}/file_date={day}")
         earlier = self.runs().filter(F.col("file_date") == F.lit(day)).first()
         old = earlier.asDict() if earlier else {}
         new = {
@@ -238,14 +255,16 @@ class CaseStore:
         if not dates:
             return
         mark = F.lit(IMPORTED).alias("attempt")
-        write_partition(steps_in.select("*", mark), self.step_cases_path, "file_date", "attempt")
+        write_partition(steps_in.select("*", mark), self.attempts_path("step"), "file_date", "attempt")
+        write_partition(steps_in, self.step_cases_path)
         if units_in is not None:
-            write_partition(units_in.select("*", mark), self.unit_cases_path, "file_date", "attempt")
+            write_partition(units_in.select("*", mark), self.attempts_path("unit"), "file_date", "attempt")
+            write_partition(units_in, self.unit_cases_path)
         new = F.col("file_date").isin(dates) & (F.col("attempt") == IMPORTED)
-        steps = self._attempts(self.step_cases_path, STEP_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
+        steps = self._attempts("step", STEP_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
             F.count(F.lit(1)).alias("n_step_findings"), F.first("attempt").alias("step_attempt")
         )
-        units = self._attempts(self.unit_cases_path, UNIT_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
+        units = self._attempts("unit", UNIT_CASE_SCHEMA).filter(new).groupBy("file_date").agg(
             F.count(F.lit(1)).alias("n_unit_findings"), F.first("attempt").alias("unit_attempt")
         )
         dates = steps.join(units, "file_date", "full")
@@ -266,3 +285,25 @@ class CaseStore:
         fresh = history.select(*STEP_CASE_SCHEMA.fieldNames()).join(held, "file_date", "left_anti")
         if not fresh.isEmpty():
             write_partition(fresh, self.history_path)
+
+    def history_dates(self) -> list[dt.date]:
+        """Dates whose part of the cumulative history is complete, in order (one row a run)."""
+        runs = read_or_empty(self.spark, self.history_runs_path, HISTORY_RUN_SCHEMA)
+        return sorted(row["file_date"] for row in runs.filter("n_new_cases is not null").select("file_date").collect())
+
+    def _record_history(self, n_new_cases: int | None, day: dt.date) -> None:
+        write_partition(self.spark.createDataFrame([(n_new_cases, day)], HISTORY_RUN_SCHEMA), self.history_runs_path)
+
+    def write_history(self, cases: DataFrame, run_date) -> None:
+        """Replace the date's part of the cumulative history, then record it as complete.
+
+        Other dates' files stay as they are. Nothing is written for a date that
+        neither has new cases nor had any.
+        """
+        day = as_date(run_date)
+        if day in self.history_dates():
+            self._record_history(None, day)  # incomplete until the new part is there
+        held = self.history().filter(F.col("file_date") == F.lit(day))
+        if not cases.isEmpty() or not held.isEmpty():
+            cases.select(*STEP_FINDING_NAMES).write.mode("overwrite").parquet(f"{self.history_path}/file_date={day}")
+        self._record_history(cases.count(), day)

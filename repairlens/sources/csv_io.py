@@ -19,6 +19,12 @@ from repairlens.sources.schemas import TableContract
 # Text that reads as null in extracts, as the upstream export tools write it.
 DEFAULT_NA_TOKENS = ("NA", "N/A", "NULL", "nan")
 
+# Text that the source systems' own exports write for a missing value. Empty fields, quoted or not, are missing too.
+EXPORT_NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Stand-in for a quoted empty field while reading; mapped back to '' after.
 _EMPTY_SENTINEL = "\u0000"
 
@@ -48,15 +54,16 @@ def csv_read_options(multi_line: bool = True) -> dict:
 
 
 def clean_csv_text(raw: DataFrame, na_tokens: tuple[str, ...] = DEFAULT_NA_TOKENS) -> DataFrame:
-    """Text columns of a raw CSV scan with quoted empty fields as '' and NA tokens as null."""
-    tokens = list(na_tokens)
+    """Text columns of a raw CSV scan with quoted empty fields as '' and NA tokens as null.
+
+    An empty token makes quoted empty fields null as well.
+    """
+    tokens = [t or _EMPTY_SENTINEL for t in na_tokens]
     cols = []
     for field in raw.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            c = F.when(c == _EMPTY_SENTINEL, F.lit(""))
-            c = c.when(F.col(field.name).isin(tokens), F.lit(None)) if tokens else c
-            c = c.otherwise(F.col(field.name))
+            c = F.when(c.isin(tokens), F.lit(None)).when(c == _EMPTY_SENTINEL, F.lit("")).otherwise(c)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
@@ -69,8 +76,8 @@ def read_csv_text(
 ) -> DataFrame:
     """All columns of a CSV file (or folder of part files) as text, by header name.
 
-    An empty field is null, a quoted empty field is empty text, and text equal
-    to one of ``na_tokens`` is null. ``multi_line`` keeps line breaks inside
+    An empty field is null, a quoted empty field is empty text unless
+    ``na_tokens`` holds '', and text equal to one of ``na_tokens`` is null. ``multi_line`` keeps line breaks inside
     quoted fields intact; it stops Spark from splitting one file across tasks,
     so large deliveries should arrive as many files.
     """

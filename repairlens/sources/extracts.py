@@ -61,7 +61,7 @@ def assert_required_columns(tables: dict[str, DataFrame]) -> None:
         raise MissingColumnsError("required columns missing: " + ", ".join(missing))
 
 
-def _typed(col: Column, source: DataType, target: DataType) -> Column:
+def _typed(col: Column, source: DataType, target: DataType, timestamp_formats: tuple[str, ...] = ()) -> Column:
     if isinstance(target, LongType):
         if isinstance(source, LongType):
             return col
@@ -69,7 +69,7 @@ def _typed(col: Column, source: DataType, target: DataType) -> Column:
             return col.cast("long")
         return to_rma_number(col)
     if isinstance(target, TimestampNTZType):
-        return parse_timestamp_text(col, source)
+        return parse_timestamp_text(col, source, timestamp_formats)
     if isinstance(target, DateType):
         return parse_date_text(col, source)
     if isinstance(source, StringType):
@@ -81,9 +81,15 @@ def _not_null(col: Column, table: str, name: str) -> Column:
     return F.when(col.isNull(), F.raise_error(F.lit(f"null in key column {table}.{name}"))).otherwise(col)
 
 
-def typed_extract(df: DataFrame, contract: TableContract, validate: bool = True) -> DataFrame:
+def typed_extract(
+    df: DataFrame, contract: TableContract, validate: bool = True, timestamp_formats: tuple[str, ...] = ()
+) -> DataFrame:
     """The contract's columns of ``df``, by name, cast to their declared types.
 
+    ``timestamp_formats`` are the patterns of timestamps that arrive as text,
+    such as ``dd/MM/yyyy HH:mm:ss``; without any, they are ISO text. Text that
+    fits none fails the job.
+
     With ``validate``, a null in one of the contract's integer keys fails the
     job when the rows are read.
     """
@@ -91,7 +97,7 @@ def typed_extract(df: DataFrame, contract: TableContract, validate: bool = True)
     source_types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for name, target in contract.columns:
-        col = _typed(F.col(name), source_types[name], target)
+        col = _typed(F.col(name), source_types[name], target, timestamp_formats)
         if validate and name in contract.required_non_null:
             col = _not_null(col, contract.name, name)
         cols.append(col.alias(name))
@@ -152,30 +158,40 @@ def read_raw_extract(spark: SparkSession, root: str, name: str, fmt: str = "parq
 
 
 def load_extracts(
-    spark: SparkSession, root: str, fmt: str = "parquet", validate: bool = True, **csv_options
+    spark: SparkSession,
+    root: str,
+    fmt: str = "parquet",
+    validate: bool = True,
+    timestamp_formats: tuple[str, ...] = (),
+    **csv_options,
 ) -> Extracts:
     """The eight extracts under ``root``, each read and typed when first used.
 
     A missing required column fails as soon as its extract is used;
-    ``Extracts.as_dict()`` touches all eight. ``csv_options`` (``na_tokens``,
-    ``multi_line``) apply to CSV deliveries.
+    ``Extracts.as_dict()`` touches all eight. ``timestamp_formats`` are the
+    patterns of timestamps delivered as text (ISO text when empty);
+    ``csv_options`` (``na_tokens``, ``multi_line``) apply to CSV deliveries.
     """
 
     def load(name: str) -> DataFrame:
-        return typed_extract(read_raw_extract(spark, root, name, fmt, **csv_options), EXTRACTS[name], validate)
+        raw = read_raw_extract(spark, root, name, fmt, **csv_options)
+        return typed_extract(raw, EXTRACTS[name], validate, timestamp_formats)
 
     return Extracts(loader=load)
 
 
-def ingest_extracts(spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def ingest_extracts(
+    spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet", **reading
+) -> DataFrame:
     """Read the eight extracts, validate them and store them as typed Parquet.
 
-    Every row is kept (no de-duplication). A missing required column, a null
+    Every row is kept (no de-duplication). ``reading`` are further settings of
+    ``load_extracts``. A missing required column, a null
     integer key or unparsable date text fails the job. Returns one row per
     extract with the number of rows stored, counted from the stored tables
     (Parquet row counts come from file footers).
     """
-    extracts = load_extracts(spark, source_root, fmt, validate=True)
+    extracts = load_extracts(spark, source_root, fmt, validate=True, **reading)
     counts = []
     for name, df in extracts.as_dict().items():
         path = extract_path(target_root, name, "parquet")
