@@ -7,7 +7,8 @@ every two neighbours are the encoding of theirs. So each prefix of a word has
 one last piece, and the search finds it from the last pieces of shorter
 prefixes:
 
-1. Distinct words of equal length advance together, one character at a time.
+1. Words are cut where no piece could span the border. Distinct parts of equal
+   length advance together, one character at a time.
 2. Hashes of all substrings probe the sorted hashes of the vocabulary.
 3. A piece may follow another if undoing both pieces' merges, latest first,
    meets no earlier merge across the border. The maximum over the piece's
@@ -19,10 +20,9 @@ scores. Characters outside the vocabulary become bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"  # stands for a space in pieces
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(1 << 40)
+_SIEVED = np.uint64(44)  # a hash without this many last bits is its place in the sieve
 #: Words whose tokens a task remembers, and characters that one search step holds.
 _REMEMBERED = 500_000
 _STEP = 1 << 18
@@ -42,6 +43,11 @@ def _codes(words: list[str], length: int) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of every two neighbouring characters."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+
+
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
     """Hash of every prefix; column 0 is the empty one."""
     out = np.zeros((codes.shape[0], codes.shape[1] + 1), np.uint64)
@@ -89,7 +95,6 @@ class Vocabulary:
             raise ValueError("pieces of spaces must have the least scores")
         self.space_runs = {len(self.pieces[i]): (-self.scores[i], i) for i in runs}
         self.characters = {self.pieces[i] for i in normal if len(self.pieces[i]) == 1}
-        self.unknown = re.compile("([^" + "".join(map(re.escape, sorted(self.characters))) + "]+)", re.S)
         self.lengths = np.array([len(p) for p in self.pieces])
         self.longest = int(self.lengths[normal].max())
         self.hashes = np.zeros(n, np.uint64)
@@ -99,6 +104,15 @@ class Vocabulary:
                 self.hashes[of] = _prefix_hashes(_codes([self.pieces[i] for i in of], size))[:, -1]
         order = np.argsort(self.hashes[normal])
         self.keys, self.ids = self.hashes[normal][order], normal[order]
+        self.sieve = np.zeros(1 << 20, bool)
+        self.sieve[self.keys >> _SIEVED] = True
+        inside = [self.pieces[i] for i in normal if len(self.pieces[i]) > 1]
+        # Pairs of characters that a piece may hold; that a few others share their hashes only means fewer cuts.
+        self.neighbours = np.zeros(1 << 20, bool)
+        for piece in inside:
+            self.neighbours[_pairs(_codes([piece], len(piece))[0])] = True
+        self.known = np.zeros(0x110000, bool)
+        self.known[[ord(c) for c in self.characters]] = True
         self.powers = np.cumprod(np.full(self.longest + 1, _BASE, np.uint64), dtype=np.uint64) * np.uint64(
             pow(int(_BASE), -1, 1 << 64)
         )
@@ -126,8 +140,12 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes; -1 for none."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], -1)
+        out = np.full(hashes.shape, -1)
+        likely = self.sieve[hashes >> _SIEVED]  # few other hashes share their first bits with a piece's
+        some = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
+        out[likely] = np.where(self.keys[at] == some, self.ids[at], -1)
+        return out
 
     def _may_follow(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """Whether merging the text of a and b leaves these two, up to the merge ``limit``."""
@@ -171,26 +189,34 @@ class Vocabulary:
         ends = np.cumsum(np.bincount(who, minlength=n)).tolist()
         return [token[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    def encode_words(self, words: list[str]) -> dict[str, np.ndarray]:
-        """Tokens of each word."""
-        unknown = self.unknown.search
-        mixed = {w: [p for p in self.unknown.split(w) if p] for w in words if unknown(w)}
-        done: dict[str, np.ndarray] = {}
-        known = [w for w in words if w not in mixed]
-        for part in set().union(*mixed.values()):
-            if part[0] in self.characters:
-                known.append(part)
-            else:
-                data = np.frombuffer(part.encode("utf-8", "surrogatepass"), np.uint8)
-                done[part] = self.byte_ids[data].astype(np.int32)
-        known.sort(key=len)
-        for length, group in groupby(known, len):
+    def encode_words(self, words: list[str], done: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words, end to end, and how many each word has.
+
+        Words are cut between characters that are neighbours in no piece, where
+        no merge can happen. Many words share such parts, so fewer are searched,
+        and text without spaces gets cut too. ``done`` remembers the parts.
+        """
+        joined = "".join(words)
+        codes = _codes([joined], len(joined))[0]
+        strange = ~self.known[codes]
+        apart = ~self.neighbours[_pairs(codes)] | strange[:-1] | strange[1:]
+        ends = np.cumsum([len(w) for w in words])
+        apart[ends[:-1] - 1] = True
+        cuts = np.concatenate(([0], np.flatnonzero(apart) + 1, [len(joined)]))
+        places = cuts.tolist()
+        parts = [joined[a:b] for a, b in zip(places, places[1:], strict=False)]
+        new = set(parts) - done.keys()
+        for part in [p for p in new if p[0] not in self.characters]:
+            data = np.frombuffer(part.encode("utf-8", "surrogatepass"), np.uint8)
+            done[part] = self.byte_ids[data].astype(np.int32)
+        for length, group in groupby(sorted(new - done.keys(), key=len), len):
             same = list(group)
             step = max(1, _STEP // (length * self.longest))
             for i in range(0, len(same), step):
                 done.update(zip(same[i : i + step], self._search(same[i : i + step], length), strict=True))
-        done.update({w: np.concatenate([done[p] for p in parts]) for w, parts in mixed.items()})
-        return done
+        found = list(map(done.__getitem__, parts))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.concatenate(found), np.add.reduceat(sizes, np.searchsorted(cuts, ends - [len(w) for w in words]))
 
     def spaces(self, n: int) -> list[int]:
         """Tokens of a run of n spaces: the best pair merges first, of equals the leftmost."""
@@ -214,12 +240,32 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary; remembers the tokens of recent words."""
+    """Encodes texts with a vocabulary; remembers the tokens of recent words.
+
+    A word is what follows a space, and has the space in front. The first word
+    of a text has none if the model adds none; its key starts with the mark.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.words: dict[str, np.ndarray] = {}
+        self.parts: dict[str, np.ndarray] = {}
         self.runs: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {SPACE: 0}  # each word's place; an empty start has no tokens
+        self.ends = np.zeros(2, np.int64)  # word i has the tokens from ends[i] to ends[i + 1]
+        self.tokens = np.empty(0, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        tokens, sizes = self.vocabulary.encode_words([w[1:] if w[0] == SPACE else SPACE + w for w in words], self.parts)
+        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+    def _of(self, word: str) -> np.ndarray:
+        i = self.words[word]
+        return self.tokens[self.ends[i] : self.ends[i + 1]]
 
     def _spaces(self, n: int) -> list[int]:
         if n not in self.runs:
@@ -231,9 +277,12 @@ class Encoder:
         out, run = [], 0
         alone = self.vocabulary.spaces(1)[0]
         for word in words:
+            if word and word[0] == SPACE:
+                out.append(self._of(word))
+                continue
             run += 1
-            if len(word) > 1:
-                tokens = self.words[word]
+            if word:
+                tokens = self._of(word)
                 joined = tokens[0] != alone
                 if run > joined:
                     out.append(np.array(self._spaces(run - joined), np.int32))
@@ -253,26 +302,26 @@ class Encoder:
                 first, size = i + 1, 0
 
     def _encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = []
-        for text in texts:
-            if not text:
-                split.append([])
-                continue
-            head, *rest = text.replace(" ", SPACE).split(SPACE)
-            split.append([SPACE + head if self.vocabulary.dummy_prefix else head, *(SPACE + w for w in rest)])
+        split = [text.replace(" ", SPACE).split(SPACE) if text else [] for text in texts]
+        if not self.vocabulary.dummy_prefix:
+            for words in filter(None, split):
+                words[0] = SPACE + words[0]
         if len(self.words) > _REMEMBERED:
-            self.words.clear()
-        new = set().union(*split) - self.words.keys()
-        self.words.update(self.vocabulary.encode_words(list(new - {""})))
-        for words in split:
-            if not words:
-                yield np.empty(0, np.int32)
-            elif SPACE in words:
-                start = [] if self.vocabulary.dummy_prefix or not words[0] else [self.words[words[0]]]
-                rest = words if self.vocabulary.dummy_prefix else words[1:]
-                yield np.concatenate([*start, self._spaced(rest)])
-            else:
-                yield np.concatenate([self.words[w] for w in words if w])
+            self._forget()
+        if len(self.parts) > _REMEMBERED:
+            self.parts.clear()
+        new = set().union(*split) - self.words.keys() - {""}
+        if new:
+            self._learn(list(new))
+        # Texts without neighbouring spaces are put together at once: every word's tokens are copied to their place.
+        plain = [words if "" not in words else [] for words in split]
+        places = np.fromiter(map(self.words.__getitem__, chain.from_iterable(plain)), np.int64)
+        sizes = self.ends[places + 1] - self.ends[places]
+        until = np.concatenate(([0], np.cumsum(sizes)))
+        tokens = self.tokens[np.repeat(self.ends[places] - until[:-1], sizes) + np.arange(until[-1])]
+        last = until[np.cumsum([len(words) for words in plain])].tolist()
+        for words, fast, a, b in zip(split, plain, [0, *last], last, strict=False):
+            yield tokens[a:b] if fast or not words else self._spaced(words)
 
 
 class Decoder:
