@@ -8,11 +8,14 @@ score is a vote of the examples with the largest cosine. The steps:
    frequencies over *all* documents, times how much more the word tells toxic
    examples from others than chance would. Words that tell nothing keep their
    TF-IDF weight, so a document's cosine speaks of its whole text.
-2. The examples' vectors form an inverted index. Products over all words that a
-   document shares with any example are summed, so results are exact. Words that
-   no example holds count in the document's length.
+2. The examples' vectors form an inverted index in blocks of similar examples.
+   Frequent words keep their greatest value in each block, which bounds the
+   cosine that any example there can reach. Only blocks whose bound reaches the
+   15 nearest found so far are opened, so results are exact. Words that no
+   example holds count in the document's length.
 3. Votes are weighted by closeness and smoothed towards the share of toxic
-   examples, which keeps scores calibrated when matches are few or distant.
+   examples, which keeps scores calibrated when matches are few or distant. A
+   document that is an example itself takes no part in its own vote.
 
 The index is bounded by the words of ``MAX_EXAMPLES`` texts whatever the size of
 the corpus, so it is sent to every task; documents are never shuffled.
@@ -22,9 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +37,9 @@ from repairlens.llm.hashing import WordHasher, batches
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
+BLOCK = 64  # examples whose values are bounded together
+FREQUENT = 512  # words that have a value for every example, not a list of examples
+_TOGETHER = 128  # texts that are compared at once
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
@@ -46,7 +54,7 @@ def _term_counts(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in _encoded(frame["text"]):
             term, count = np.unique(hasher.words([text])[0], return_counts=True)
             terms.append(term.tobytes())
-            counts.append(count.astype(np.int64).tobytes())
+            counts.append(count.astype(np.uint32).tobytes())
         yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "terms": terms, "counts": counts})
 
 
@@ -70,7 +78,7 @@ def _places(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as an inverted index."""
+    """Labelled examples as an inverted index, ordered so that each block holds similar ones."""
 
     terms: np.ndarray  # sorted hashes of all words of the examples
     weights: np.ndarray  # of the terms
@@ -79,26 +87,67 @@ class ExampleIndex:
     labels: np.ndarray
     base: float  # smoothed share of toxic examples
     unmatched: float  # the same among examples without words
-    ends: np.ndarray  # term t has the postings from ends[t] to ends[t + 1]
+    column: np.ndarray  # of a frequent term in the table of values; -1 for the others
+    values: np.ndarray  # of the frequent terms in every example's vector; whole blocks
+    peaks: np.ndarray  # the greatest of these values in each block
+    ends: np.ndarray  # another term t has the postings from ends[t] to ends[t + 1]
     place: np.ndarray  # of the posting's example
     value: np.ndarray  # of the term in the example's vector
 
-    def nearest(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the examples nearest to a text, nearest first, ties to the lower place."""
-        at, known = _places(self.terms, words)
-        vector = _vector(counts, np.where(known, self.weights[at], self.unseen) if len(self.terms) else self.unseen)
-        at, vector = at[known], vector[known]
-        if not len(at):
-            return np.zeros(0, np.int64), np.zeros(0)
-        runs = [slice(a, b) for a, b in zip(self.ends[at], self.ends[at + 1], strict=True)]
-        values = np.concatenate([self.value[r] for r in runs]) * np.repeat(vector, self.ends[at + 1] - self.ends[at])
-        cosines = np.bincount(np.concatenate([self.place[r] for r in runs]), values).round(12)
-        if len(cosines) > NEIGHBOURS:
-            places = np.flatnonzero(cosines >= max(np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS], 1e-12))
-        else:
-            places = np.flatnonzero(cosines)
-        best = places[np.lexsort((places, -cosines[places]))[:NEIGHBOURS]]
-        return best, cosines[best]
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], own: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the examples nearest to each text, nearest first, ties to the lower place.
+
+        A text is its distinct words and their counts; ``own`` is the place of the example it is, or -1.
+        """
+        if not len(self.terms):
+            yield from ((np.empty(0, np.int64), np.empty(0)) for _ in texts)
+            return
+        size = len(self.values)
+        frequent = np.zeros((len(texts), self.values.shape[1]))
+        starts, counts, owners, factors = [], [], [], []
+        for i, (words, n) in enumerate(texts):
+            at, known = _places(self.terms, words)
+            vector = _vector(n, np.where(known, self.weights[at], self.unseen))[known]
+            at = at[known]
+            column = self.column[at]
+            frequent[i, column[column >= 0]] = vector[column >= 0]
+            at, vector = at[column < 0], vector[column < 0]
+            starts.append(self.ends[at])
+            counts.append(self.ends[at + 1] - self.ends[at])
+            owners.append(np.full(len(at), i * size))
+            factors.append(vector)
+        sizes = np.concatenate(counts)
+        until = np.cumsum(sizes)
+        posting = np.repeat(np.concatenate(starts) - until + sizes, sizes) + np.arange(until[-1] if len(until) else 0)
+        where = np.repeat(np.concatenate(owners), sizes) + self.place[posting]
+        found = np.bincount(where, np.repeat(np.concatenate(factors), sizes) * self.value[posting], len(texts) * size)
+        found = found.reshape(len(texts), size)
+
+        bounds = found.reshape(len(texts), -1, BLOCK).max(axis=2) + frequent @ self.peaks.T + 1e-6
+        cosines, single = np.zeros_like(found), frequent.astype(np.float32)
+
+        def open_blocks(reach: np.ndarray) -> None:
+            for block in np.flatnonzero(reach.any(axis=0)):
+                rows, part = np.flatnonzero(reach[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                cosines[rows, part] = found[rows, part] + single[rows] @ self.values[part].T
+            for i, place in enumerate(own):
+                if place >= 0:
+                    cosines[i, place] = 0
+
+        # The 15th nearest example in the two most promising blocks tells which others matter.
+        each, some = np.arange(len(texts))[:, None], min(2, bounds.shape[1])
+        best = np.argpartition(bounds, -some, axis=1)[:, -some:]
+        first = np.zeros(bounds.shape, bool)
+        first[each, best] = True
+        open_blocks(first)
+        seen = cosines.reshape(len(texts), -1, BLOCK)[each, best].reshape(len(texts), -1)
+        least = np.maximum(np.partition(seen, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] - 1e-6, 1e-6)
+        open_blocks(~first & (bounds >= least[:, None]))
+        for row, low in zip(cosines, least, strict=True):
+            places = np.flatnonzero(row >= low)
+            near = row[places].round(6)
+            order = np.lexsort((places, -near))[:NEIGHBOURS]
+            yield places[order], near[order]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         if len(places) == 0:
@@ -150,27 +199,54 @@ def fit_examples(examples: DataFrame, documents: DataFrame) -> ExampleIndex:
     n_toxic, n_clean = int(labels.sum()), int((1 - labels).sum())
     base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     wordless = np.array([not r.terms for r in rows], bool)
-    sizes = np.array([len(r.terms) // 8 for r in rows], np.int64)
-    place = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+    place = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r.terms) // 8 for r in rows])
+    counts = np.frombuffer(b"".join(r.counts for r in rows), np.uint32)
     words = np.frombuffer(b"".join(r.terms for r in rows), np.uint64)
-    counts = np.frombuffer(b"".join(r.counts for r in rows), np.int64)
     ids = np.array([r.id for r in rows])
     del rows
 
-    terms, term = np.unique(words, return_inverse=True)
+    terms = np.unique(words)
+    term = np.searchsorted(terms, words).astype(np.int32)
+    del words
     held = np.bincount(term, minlength=len(terms))
     toxic = np.bincount(term[labels[place] == 1], minlength=len(terms))
     weights = _idf(documents, terms) * np.sqrt(1 + _telling(toxic, held - toxic, n_toxic, n_clean))
-    value = (1 + np.log(counts)) * weights[term]
-    value /= np.sqrt(np.bincount(place, value * value, minlength=len(ids)))[place]
+    value = ((1 + np.log(counts, dtype=np.float32)) * weights.astype(np.float32)[term]).astype(np.float32)
+    del counts
+    value /= np.sqrt(np.bincount(place, value * value, minlength=len(ids))).astype(np.float32)[place]
+
+    column = np.full(len(terms), -1, np.int32)
+    often = np.argsort(-held, kind="stable")[:FREQUENT]
+    column[often] = np.arange(len(often))
+    dense = column[term] >= 0
+    values = np.zeros((max(1, -(-len(ids) // BLOCK)) * BLOCK, FREQUENT), np.float32)
+    values[place[dense], column[term[dense]]] = value[dense]
+    order = _similar_together(values[: len(ids)])
+    values[: len(ids)] = values[order]
+    moved = np.empty(len(ids), np.int32)
+    moved[order] = np.arange(len(ids))
+    place, term, value = moved[place[~dense]], term[~dense], value[~dense]
     by_term = np.argsort(term, kind="stable")
     return ExampleIndex(
-        terms, weights, float(np.log(1 + len(ids)) + 1), ids, labels.astype(float), base,
+        terms, weights, float(np.log(1 + len(ids)) + 1), ids[order], labels[order].astype(float), base,
         (float(labels[wordless].sum()) + base) / (int(wordless.sum()) + 1),
-        np.concatenate(([0], np.cumsum(held))), place[by_term], value[by_term],
+        column, values, values.reshape(-1, BLOCK, FREQUENT).max(axis=1).astype(np.float64),
+        np.concatenate(([0], np.cumsum(np.bincount(term, minlength=len(terms))))), place[by_term], value[by_term],
     )
 
 
+def _similar_together(vectors: np.ndarray, groups: int = 128) -> np.ndarray:
+    """An order in which vectors with the same nearest centre stand together, so that blocks have low bounds."""
+    if len(vectors) <= BLOCK:
+        return np.arange(len(vectors))
+    centres = vectors[np.linspace(0, len(vectors) - 1, groups).astype(int)]
+    for _ in range(4):
+        centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        group = np.argmax(vectors @ centres.T, axis=1)
+        centres = np.stack([vectors[group == g].mean(axis=0) if (group == g).any() else c for g, c in enumerate(centres)])
+    return np.argsort(group, kind="stable")
+
+
 def _idf(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
     """Inverse document frequencies of the terms over all documents."""
     if not len(terms):
@@ -205,19 +281,24 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     id_type = documents.schema["id"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
-    def score(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hasher = shared.value, WordHasher(marks_split=True)
-        for frame in rows:
-            found: list[tuple[float, list[dict]]] = [(model.unmatched, [])] * len(frame)
-            for i, words, counts in _words_by_text(frame["text"], hasher):
-                places, cosines = model.nearest(words, counts)
-                near = [
-                    {"id": int(e), "label": int(y), "cosine": float(c)}
-                    for e, y, c in zip(model.ids[places], model.labels[places], cosines, strict=True)
-                ]
-                found[i] = (model.vote(places, cosines), near)
-            yield pd.DataFrame({"id": frame["id"], "score": [f[0] for f in found], "evidence": [f[1] for f in found]})
-
-    return documents.select("id", "text").mapInPandas(
+        place = {example: i for i, example in enumerate(model.ids.tolist())}
+        for batch in batches:
+            ids = batch["id"].to_pylist()
+            found: list[tuple[float, list[dict]]] = [(model.unmatched, [])] * len(ids)
+            texts = _words_by_text(batch["text"].to_pylist(), hasher)
+            while some := list(islice(texts, _TOGETHER)):
+                near = model.nearest([words[1:] for words in some], [place.get(ids[i], -1) for i, *_ in some])
+                for (i, *_), (places, cosines) in zip(some, near, strict=True):
+                    evidence = zip(model.ids[places].tolist(), model.labels[places].astype(int).tolist(), cosines.tolist(), strict=True)
+                    found[i] = (model.vote(places, cosines), [{"id": e, "label": y, "cosine": c} for e, y, c in evidence])
+            scores, evidence = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64()), pa.array(evidence, _EVIDENCE)], ["id", "score", "evidence"])
+
+    return documents.select("id", "text").mapInArrow(
         score, f"id {id_type}, score double, evidence array<struct<id: long, label: int, cosine: double>>"
     )
+
+
+_EVIDENCE = pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))
