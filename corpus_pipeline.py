@@ -36,13 +36,17 @@ def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the nearest labelled examples don't call toxic."""
+    """Documents that the nearest labelled examples don't call toxic.
+
+    Each row is judged by its own text, also where ids are null or repeated; null and empty texts stay
+    unless most labelled examples without words are toxic.
+    """
     docs = _keyed(spark, docs)
     return _keep(docs, queries.score_toxic(spark, sf_dir, docs, ROW).filter(F.col("score") < queries.TOXIC_FROM))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is good enough."""
+    """Documents whose text is good enough; each row is judged by its own text, null as an empty one."""
     docs = _keyed(spark, docs)
     return _keep(docs, queries.score_good(spark, sf_dir, docs, ROW).filter(F.col("score") >= queries.GOOD_FROM))
 
@@ -57,18 +61,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out, so that the sources reach their target weights."""
+    """Documents repeated or left out, so that the sources reach their target weights.
+
+    Null is a source like others; empty and null texts have no words and stay out
+    unless their source is to be repeated. Rows with equal id, source and size share a decision.
+    """
     size = queries.word_count(F.col("text"))
     sized = docs.select(F.col("doc_id").alias("id"), "source", size.alias("size")).checkpoint()
     taken = copy_counts(sized, queries.source_targets(sized)).filter("copies > 0")
-    taken = taken.select(F.col("id").alias("__id"), F.col("source").alias("__s"), F.col("size").alias("__z"), "copies")
+    taken = taken.select(F.col("id").alias("__id"), F.col("source").alias("__s"), F.col("size").alias("__z"), F.col("copies").alias("__n"))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__s")) & (size == F.col("__z"))
-    repeated = docs.join(taken, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    repeated = docs.join(taken, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
     return repeated.select(*docs.columns).drop(ROW)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokens of every document."""
+    """Tokens of every row, with its doc_id; null and empty texts have none."""
     return queries.piece_tokens(spark, sf_dir, docs)
 
 

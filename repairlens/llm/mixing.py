@@ -4,14 +4,15 @@ Every document of a source should be copied target / source size times. The
 whole part is certain; the fractions are rounded by the pivotal method. A
 document's mass is its fraction times its words. Two documents meet, and mass
 passes between them until one of them is copied or left out for good; the other
-goes on to its next meeting. Which way it passes is random: a document strives
-to be copied with its own fraction as the chance, else to be left out. The
-words of a source stay the same all along.
+goes on to its next meeting. Which way it passes is random, with the chances that
+keep each document's expected mass: it may gain g or lose l, so it gains with the
+chance l / (g + l). The words of a source stay the same all along.
 
 The meetings form a reduction tree. Documents of about equal size meet first, in
 groups of a few hundred; each group leaves at most one undecided document, and
 these meet in the next level, largest first, so that what is left at last is
-small. A source of any size is thus spread over many tasks. All is done with
+small. At the end, a document larger than all its source has still to take can't
+be copied any more and gives way. A source of any size is thus spread over many tasks. All is done with
 DataFrame functions; randomness comes from hashes, so reruns agree.
 """
 
@@ -56,30 +57,34 @@ def target_sizes(sources: DataFrame, most: float = 3.0) -> DataFrame:
 _OPEN = f"mass > 0 and mass < size * {WORD}"
 
 
-def _meet(units: DataFrame, keys: list[str], level: int) -> DataFrame:
+def _meet(units: DataFrame, keys: list[str], level: int, last: bool = False) -> DataFrame:
     """One level: of each group's rows, all but at most one come back with no mass or all of it."""
     id_type = units.schema["id"].dataType.simpleString()
-    row = f"struct<size:bigint,id:{id_type},mass:bigint,strives:boolean>"
-    start = F.expr(f"named_struct('held', cast(null as {row}), 'out', cast(array() as array<{row}>))")
+    row = f"struct<size:bigint,id:{id_type},mass:bigint,luck:double>"
+    # ``rest`` is the mass of the undecided documents, which only matters at the end.
+    rest = "aggregate(rows, 0L, (sum, r) -> sum + r.mass)" if last else f"{1 << 62}L"
+    start = F.expr(f"named_struct('held', cast(null as {row}), 'out', cast(array() as array<{row}>), 'rest', {rest})")
 
     def with_mass(u: Column, mass: Column) -> Column:
-        return F.struct(u["size"].alias("size"), u["id"].alias("id"), mass.alias("mass"), u["strives"].alias("strives"))
+        return F.struct(u["size"].alias("size"), u["id"].alias("id"), mass.alias("mass"), u["luck"].alias("luck"))
 
     def step(state: Column, x: Column) -> Column:
         a = state["held"]
         gains = F.least(a["size"] * WORD - a["mass"], x["mass"])
         loses = F.least(a["mass"], x["size"] * WORD - x["mass"])
-        moved = F.when(a["strives"], gains).otherwise(-loses)
+        up = F.when(a["size"] * WORD > state["rest"], False).when(x["size"] * WORD > state["rest"], True)
+        moved = F.when(up.otherwise(x["luck"] * (gains + loses) < loses), gains).otherwise(-loses)
         one, other = with_mass(a, a["mass"] + moved), with_mass(x, x["mass"] - moved)
         one_done = (one["mass"] == 0) | (one["mass"] == a["size"] * WORD)
-        out = F.concat(state["out"], F.array(F.when(one_done, one).otherwise(other)))
-        met = F.struct(F.when(one_done, other).otherwise(one).alias("held"), out.alias("out"))
-        return F.when(a.isNull(), F.struct(x.alias("held"), state["out"].alias("out"))).otherwise(met)
-
-    luck = F.pmod(F.xxhash64("id", "size", F.lit(level)), F.lit(_LUCK))
-    strives = luck * F.col("size") < F.col("mass") / WORD * _LUCK
-    grouped = units.withColumn("strives", strives).groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("size", "id", "mass", "strives")), asc=False).alias("rows")
+        done = F.when(one_done, one).otherwise(other)
+        out = F.concat(state["out"], F.array(done))
+        held = F.when(one_done, other).otherwise(one)
+        met = F.struct(held.alias("held"), out.alias("out"), (state["rest"] - done["mass"]).alias("rest"))
+        return F.when(a.isNull(), F.struct(x.alias("held"), state["out"].alias("out"), state["rest"].alias("rest"))).otherwise(met)
+
+    luck = F.pmod(F.xxhash64("id", "size", F.lit(level)), F.lit(_LUCK)) / F.lit(float(_LUCK))
+    grouped = units.withColumn("luck", luck).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("size", "id", "mass", "luck")), asc=False).alias("rows")
     )
     done = F.aggregate("rows", start, step)
     kept = [k for k in keys if k != "salt"]
@@ -128,7 +133,7 @@ def copy_counts(documents: DataFrame, targets: DataFrame, most: int = 3) -> Data
         decided.append(met.filter(f"not ({_OPEN})").drop("kind"))
         left = met.filter(_OPEN)
     # A source has a few undecided documents for each class of size now.
-    last = _meet(left, ["source"], levels)
+    last = _meet(left, ["source"], levels, last=True)
     decided.append(last.withColumn("mass", F.when(F.col("mass") * 2 >= F.col("size") * WORD, F.col("size") * WORD).otherwise(0)))
     taken = decided[0]
     for part in decided[1:]:

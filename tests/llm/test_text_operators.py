@@ -80,6 +80,14 @@ def test_mixture_reaches_its_targets(spark):
     assert copy_counts(documents.limit(0), targets).count() == 0
 
 
+def test_a_document_too_large_for_its_source_gives_way(spark):
+    rows = [(i, "a", n) for i, n in enumerate([900, 100, 80, 60, 40, 20])]
+    documents = spark.createDataFrame(rows, "id long, source string, size long")
+    targets = spark.createDataFrame([("a", 1200, 200.0)], "source string, source_size long, target double")
+    taken = sum(r["size"] * r.copies for r in copy_counts(documents, targets).collect())
+    assert abs(taken - 200) <= 50
+
+
 def test_shards_are_even_runs(spark):
     rng = random.Random(4)
     rows = [(None if i % 50 == 0 else 7 if i % 3 == 0 else i, rng.randint(1, 90), "x") for i in range(2000)]
