@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -39,7 +38,8 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK = 64  # examples whose values are bounded together
 FREQUENT = 512  # words that have a value for every example, not a list of examples
-_TOGETHER = 128  # texts that are compared at once
+_TOGETHER = 64  # texts that are compared at once, at most
+_WORDS_TOGETHER = 12_000  # their distinct words; each has a list of examples in memory
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
@@ -68,6 +68,19 @@ def _words_by_text(texts: pd.Series, hasher: WordHasher) -> Iterator[tuple[int,
                 yield i, *np.unique(words[a:b], return_counts=True)
 
 
+def _portions(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Texts with their words, a few at a time; a long one comes alone."""
+    held, size = [], 0
+    for text in texts:
+        if held and (len(held) == _TOGETHER or size + len(text[1]) > _WORDS_TOGETHER):
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text[1])
+    if held:
+        yield held
+
+
 def _places(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word stands in the sorted terms, and whether it is one of them."""
     if not len(terms):
@@ -287,8 +300,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
         for batch in batches:
             ids = batch["id"].to_pylist()
             found: list[tuple[float, list[dict]]] = [(model.unmatched, [])] * len(ids)
-            texts = _words_by_text(batch["text"].to_pylist(), hasher)
-            while some := list(islice(texts, _TOGETHER)):
+            for some in _portions(_words_by_text(batch["text"].to_pylist(), hasher)):
                 near = model.nearest([words[1:] for words in some], [place.get(ids[i], -1) for i, *_ in some])
                 for (i, *_), (places, cosines) in zip(some, near, strict=True):
                     evidence = zip(model.ids[places].tolist(), model.labels[places].astype(int).tolist(), cosines.tolist(), strict=True)
