@@ -37,9 +37,9 @@ from repairlens.llm.hashing import WordHasher, batches
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK = 64  # examples whose values are bounded together
-FREQUENT = 512  # words that have a value for every example, not a list of examples
-_TOGETHER = 64  # texts that are compared at once, at most
-_WORDS_TOGETHER = 12_000  # their distinct words; each has a list of examples in memory
+FREQUENT = 1024  # words that have a value for every example, not a list of examples
+_TOGETHER = 128  # texts that are compared at once, at most
+_WORDS_TOGETHER = 24_000  # their distinct words; each has a list of examples in memory
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
