@@ -107,6 +107,16 @@ class ExampleIndex:
     place: np.ndarray  # of the posting's example
     value: np.ndarray  # of the term in the example's vector
 
+    def __getstate__(self) -> dict:
+        """The index as it is sent to the tasks: most values are zero and stay behind."""
+        some = np.flatnonzero(self.values)
+        return self.__dict__ | {"values": (self.values.shape, some.astype(np.int32), self.values.ravel()[some])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, some, values = state["values"]
+        self.__dict__.update(state, values=np.zeros(shape, np.float32))
+        self.values.ravel()[some] = values
+
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], own: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places and cosines of the examples nearest to each text, nearest first, ties to the lower place.
 
