@@ -1,101 +1,193 @@
 """Licences of files from their headers and the licence files above them.
 
-1. Lines that speak of licences are compared with the templates: the cosine of
-   their TF-IDF vectors, kept as rows of (line, word, weight), so only words
-   that both share are ever joined. Distinct lines are compared once, however
-   many files repeat them. Document frequencies count all such lines.
-2. A file's own licence is that of its best line. Files named like LICENSE or
-   COPYING give their licence to their directory.
+1. Four kinds of passages are taken from a file that speaks of licences: the
+   whole text of a file named like LICENSE or COPYING, the comment that opens a
+   file, paragraphs, and single lines. Each is compared with the templates (full
+   licence texts, standard headers and short notices, one for each version) by
+   the cosine of TF-IDF vectors. Vectors are rows of (passage, word, weight), so
+   only words that both sides share are ever joined. Equal passages are compared
+   once, however many files repeat them. Document frequencies count all passages.
+2. A file's own licence is that of its largest passage that matches, so a full
+   text decides before a line quoted in it. An SPDX line decides before all.
+   Licence files give their licence to their directory.
 3. A file without a licence inherits from the nearest directory above it that
    has one. Every distinct directory is joined with its ancestors once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by licence identifier, one line each, as public licences word them.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+#: Full licence texts, each in a file named after its licence.
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: Names by which short notices call the licences.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+
+#: Notices that grant something in other words, and those that grant nothing.
+NOTICES = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
-    "proprietary": ["All rights reserved. No part may be reproduced without permission."],
+    "proprietary": ["All rights reserved.", "All rights reserved. No part may be reproduced without permission."],
 }
+RESERVED = "proprietary"
+
+_GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {name} as published by "
+    "the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+_GNU_REST = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have "
+    "received a copy of the {name} along with this program; if not, "
+)
+_GNU_ENDS = (
+    "see <http://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+)
+
 _SPEAKS = r"(?i)licen[sc]|copyright|public domain|permission|redistribution|all rights reserved|spdx"
 _LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
+_SPDX = r"(?i)SPDX-License-Identifier:[ \t]*([(a-z0-9][a-z0-9.+() -]*[a-z0-9+)])"
 _WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+_COMMENT = r"^\s*(?:#|//|/?\*|--|;|%|<!--|$)"
+_MARKS = r"^\s*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)?\s*|\s*(?:\*+/|-->)?\s*$"
 LEAST_COSINE = 0.6
 
 
 def template_rows(documents: DataFrame) -> DataFrame:
     """The built-in templates as rows of ``license`` and ``notice``."""
-    rows = [(name, notice) for name, notices in TEMPLATES.items() for notice in notices]
+    rows = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    rows += [(license, notice) for license, notices in NOTICES.items() for notice in notices]
+    for license, names in NAMES.items():
+        rows += [(license, f"{start} {name}.") for name in names for start in ("Licensed under the", "Released under the")]
+        gnu, _, version = names[0].partition(", version ")
+        if gnu.startswith("GNU"):
+            header = _GNU.format(name=gnu, version=version)
+            rows += [(license, header)] + [(license, header + _GNU_REST.format(name=gnu) + end) for end in _GNU_ENDS]
     return documents.sparkSession.createDataFrame(rows, "license string, notice string")
 
 
-def _vectors(lines: DataFrame, idf: DataFrame) -> DataFrame:
-    """(line, word, weight) with weights of length 1 for each line."""
-    words = lines.select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("line", "word").agg(F.count(F.lit(1)).alias("n"))
+def _words(text: Column) -> Column:
+    """Lower-case words and numbers; version 2.0 is version 2."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", ""), F.lit(_WORD), F.lit(0))
+
+
+def _vectors(passages: DataFrame, idf: DataFrame) -> DataFrame:
+    """(key, word, weight) with weights of length 1 for each passage."""
+    counts = passages.select("key", F.explode("words").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("n"))
     weighted = counts.join(idf, "word").withColumn("w", (1 + F.log("n")) * F.col("idf"))
-    length = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    return weighted.join(length, "line").select("line", "word", (F.col("w") / F.col("length")).alias("weight"))
-
-
-def match_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Best template of every distinct ``line``: ``line``, ``license``, ``cosine``, if it reaches the least cosine."""
-    notices = templates.select(F.col("notice").alias("line")).distinct()
-    every = lines.select("line").unionByName(notices)
-    total = every.agg(F.count(F.lit(1)).alias("total"))
-    distinct = every.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
-    held = distinct.select(
-        "times", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0)))).alias("word")
-    ).groupBy("word").agg(F.sum("times").alias("df"))
-    n = total.first()[0]
+    length = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    return weighted.join(length, "key").select("key", "word", (F.col("w") / F.col("length")).alias("weight"))
+
+
+def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Best template of every distinct ``passage``: its ``key`` (SHA-256), ``license`` and ``cosine``.
+
+    Passages below the least cosine are left out. Ties go to the licence whose name sorts last, which is
+    the latest version where a notice names none.
+    """
+    notices = templates.select("license", F.col("notice").alias("passage"), F.sha2("notice", 256).alias("key"))
+    every = passages.select("passage").unionByName(notices.select("passage"))
+    distinct = (
+        every.groupBy(F.sha2("passage", 256).alias("key"))
+        .agg(F.count(F.lit(1)).alias("times"), F.first("passage").alias("passage"))
+        .select("key", "times", _words(F.col("passage")).alias("words"))
+        .checkpoint()
+    )
+    n = distinct.agg(F.sum("times")).first()[0]
+    held = distinct.select("times", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.sum("times").alias("df"))
     idf = held.select("word", (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf"))
-    a = _vectors(distinct.select("line"), idf)
-    b = _vectors(notices, idf).select(F.col("line").alias("notice"), "word", F.col("weight").alias("w"))
-    cosines = a.join(b, "word").groupBy("line", "notice").agg(F.sum(F.col("weight") * F.col("w")).alias("cosine"))
-    best = cosines.join(templates, "notice").groupBy("line").agg(
-        F.max(F.struct(F.round("cosine", 9).alias("cosine"), "license")).alias("b")
+    vectors = _vectors(distinct, idf).checkpoint()
+    known = notices.select("license", F.col("key").alias("notice")).distinct()
+    theirs = vectors.withColumnRenamed("key", "notice").join(known.select("notice").distinct(), "notice", "left_semi")
+    cosines = (
+        vectors.join(theirs.withColumnRenamed("weight", "w"), "word")
+        .groupBy("key", "notice")
+        .agg(F.sum(F.col("weight") * F.col("w")).alias("cosine"))
+        .filter(F.col("cosine") >= LEAST_COSINE)
+    )
+    best = F.max(F.struct(F.round("cosine", 9).alias("cosine"), "license")).alias("b")
+    return cosines.join(known, "notice").groupBy("key").agg(best).select("key", "b.license", "b.cosine")
+
+
+def _passages(text: Column, is_license_file: Column) -> Column:
+    """Array of (extent, passage): 3 a licence file's whole text, 2 the opening comment, 1 a paragraph, 0 a line."""
+    lines = F.split(text, r"\r?\n")
+    bare = F.transform(lines, lambda line: F.regexp_replace(line, _MARKS, ""))
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(_COMMENT)), True)
+    opening = F.when(F.ltrim(text).startswith("/*"), F.substring_index(text, "*/", 1)).otherwise(
+        F.array_join(F.slice(bare, F.lit(1), F.when(code == 0, F.size(lines)).otherwise(code - 1).cast("int")), "\n")
     )
-    return best.select("line", "b.license", "b.cosine").filter(F.col("cosine") >= LEAST_COSINE)
+    paragraphs = F.split(F.array_join(bare, "\n"), r"\n\n+")
+
+    def passages(extent: int, found: Column) -> Column:
+        spoken = F.filter(found, lambda passage: passage.rlike(_SPEAKS))
+        return F.transform(spoken, lambda passage: F.struct(F.lit(extent).alias("extent"), F.trim(passage).alias("passage")))
+
+    whole = F.when(is_license_file, F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.concat(passages(3, whole), passages(2, F.array(opening)), passages(1, paragraphs), passages(0, bare))
+
+
+def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
+    """``path`` and ``own`` (``license`` and ``cosine``) of the files whose own text names a licence."""
+    speaking = files.filter(F.col("text").rlike(_SPEAKS))
+    name = F.element_at(F.split("path", "/"), -1)
+    passages = (
+        speaking.select("path", F.explode(_passages(F.col("text"), F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False)))).alias("p"))
+        .select("path", "p.extent", "p.passage")
+        .checkpoint()
+    )
+    matched = (
+        passages.select("path", "extent", F.sha2("passage", 256).alias("key"))
+        .join(match_passages(passages, templates), "key")
+        .select("path", "extent", "cosine", "license")
+    )
+    tag = F.regexp_extract("text", _SPDX, 1)
+    tagged = speaking.select("path", F.lit(4).alias("extent"), F.lit(1.0).alias("cosine"), tag.alias("license")).filter("license != ''")
+    rank = F.struct((F.col("license") != RESERVED).alias("grants"), "extent", "cosine", "license")
+    return matched.unionByName(tagged).groupBy("path").agg(F.max(rank).alias("own"))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Licence of every row of ``path`` and ``text``.
 
     Returns ``path``, ``license`` (null if none applies), ``cosine`` of the file's
-    own best line (null if inherited) and ``inherited_from``, the directory that
-    gave it. Every line of the whole text counts. Repeated paths share the best
+    own passage (null if inherited) and ``inherited_from``, the directory that
+    gave it. Every line of the whole text counts. A notice that reserves all
+    rights only counts where nothing grants any. Repeated paths share the best
     match among them; null and empty texts have no own licence, and a null path
-    has no directory. Ties go to the licence whose name sorts last.
+    has no directory. SPDX expressions are returned as written. The full text of
+    a licence without a template can match that of a close relative; pass
+    ``templates`` (``license``, ``notice``) to tell them apart.
     """
     templates = template_rows(files) if templates is None else templates
-    spoken = F.filter(F.split("text", r"\n"), lambda line: line.rlike(_SPEAKS))
-    lines = (
-        files.filter(F.col("text").rlike(_SPEAKS))
-        .select("path", F.explode(spoken).alias("line"))
-        .withColumn("line", F.trim("line"))
-        .checkpoint()
-    )
-    matched = lines.join(match_lines(lines, templates), "line")
-    own = matched.groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("own")).checkpoint()
+    own = own_licenses(files, templates).checkpoint()
 
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 1), "/")
