@@ -30,7 +30,7 @@ def _joined(hashes: Column) -> Column:
     return F.sha2(F.array_join(hashes, ","), 256)
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body names it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -46,12 +46,12 @@ def merkle_tree(text: Column) -> Column:
     def section(part: Column) -> Column:
         paragraphs = F.transform(F.split(part, _PARAGRAPHS), lambda p: F.sha2(p, 256))
         pieces = F.transform(F.regexp_extract_all(part, F.lit(_PIECES), F.lit(0)), lambda p: F.xxhash64(p))
-        return _with(paragraphs, lambda p: F.struct(_joined(p).alias("hash"), p.alias("paragraphs"), pieces.alias("pieces")))
+        return with_value(paragraphs, lambda p: F.struct(_joined(p).alias("hash"), p.alias("paragraphs"), pieces.alias("pieces")))
 
     framed = F.concat(F.lit("\0\0"), whole)
     starts = F.filter(F.sequence(F.lit(1), F.length(whole) + 1), lambda i: i <= F.length(whole))
     runs = F.when(F.length(whole) <= SHORT, F.transform(starts, lambda i: F.xxhash64(F.substring(framed, i, F.lit(3)))))
-    return _with(
+    return with_value(
         F.transform(F.split(whole, _SECTIONS), section),
         lambda s: F.struct(_joined(s["hash"]).alias("root"), s.alias("sections"), runs.alias("runs")),
     )
@@ -69,7 +69,7 @@ def _differing(x: Column, y: Column) -> Column:
     def rest(values: Column, start: Column) -> Column:
         return F.reverse(F.slice(values, start + 1, F.size(values)))
 
-    return _with(
+    return with_value(
         _same_start(x, y),
         lambda start: F.struct(start.alias("start"), _same_start(rest(x, start), rest(y, start)).alias("end")),
     )
@@ -102,7 +102,7 @@ def likeness(a: Column, b: Column) -> Column:
         x, y = (F.flatten(_inner(tree["sections"], ends)["pieces"]) for tree in (a, b))
         return _shared(x, y, F.size(F.flatten(a["sections"]["pieces"])) - F.size(x))
 
-    by_tree = _with(_differing(a["sections"]["hash"], b["sections"]["hash"]), opened)
+    by_tree = with_value(_differing(a["sections"]["hash"], b["sections"]["hash"]), opened)
     both_short = a["runs"].isNotNull() & b["runs"].isNotNull()
     share = F.when(both_short, _shared(a["runs"], b["runs"], F.lit(0))).otherwise(by_tree)
     return F.when(a["root"] == b["root"], 1.0).otherwise(F.least(share, F.lit(1 - 1e-9)))
@@ -129,10 +129,10 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
             by_place = F.zip_with(x, y, lambda p, q: F.when(~p["hash"].eqNullSafe(q["hash"]), q))
             return F.when(F.size(x) == F.size(y), F.filter(by_place, lambda q: q.isNotNull())).otherwise(y)
 
-        return _with(_differing(pair["x"]["hash"], pair["y"]["hash"]), edited)
+        return with_value(_differing(pair["x"]["hash"], pair["y"]["hash"]), edited)
 
-    found = _with(
+    found = with_value(
         _differing(a["sections"]["hash"], b["sections"]["hash"]),
-        lambda ends: _with(F.struct(numbered(a, ends).alias("x"), numbered(b, ends).alias("y")), compare),
+        lambda ends: with_value(F.struct(numbered(a, ends).alias("x"), numbered(b, ends).alias("y")), compare),
     )
     return F.transform(found, lambda n: F.struct(n["section"].alias("section"), n["paragraph"].alias("paragraph")))

@@ -6,7 +6,8 @@
    licence texts, standard headers and short notices, one for each version) by
    the cosine of TF-IDF vectors. Vectors are rows of (passage, word, weight), so
    only words that both sides share are ever joined. Equal passages are compared
-   once, however many files repeat them. Document frequencies count all passages.
+   once, however many files repeat them. Document frequencies are those of the
+   templates, so a file's licence doesn't depend on what else is scanned.
 2. A file's own licence is that of its largest passage that matches, so a full
    text decides before a line quoted in it. An SPDX line decides before all.
    Licence files give their licence to their directory.
@@ -16,11 +17,16 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repairlens.llm.fingerprints import with_value
+from repairlens.session import checkpoint_root
+
 #: Full licence texts, each in a file named after its licence.
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -98,12 +104,37 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", ""), F.lit(_WORD), F.lit(0))
 
 
-def _vectors(passages: DataFrame, idf: DataFrame) -> DataFrame:
-    """(key, word, weight) with weights of length 1 for each passage."""
-    counts = passages.select("key", F.explode("words").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("n"))
-    weighted = counts.join(idf, "word").withColumn("w", (1 + F.log("n")) * F.col("idf"))
-    length = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    return weighted.join(length, "key").select("key", "word", (F.col("w") / F.col("length")).alias("weight"))
+def _terms(text: Column) -> Column:
+    """Array of (``word``, ``tf``): the distinct words of a text, with 1 + log of how often they occur."""
+
+    def count(words: Column) -> Column:
+        # In sorted order equal words stand together, so a word's count is the distance from its start to the next one's.
+        begins = F.transform(words, lambda word, i: F.when((i == 0) | (word != F.get(words, i - 1)), i))
+        starts = F.concat(F.filter(begins, lambda i: i.isNotNull()), F.array(F.size(words)))
+        return with_value(starts, lambda at: F.transform(F.slice(at, F.lit(1), F.size(at) - 1), lambda i, k: F.struct(
+            F.get(words, i).alias("word"), (1 + F.log(F.get(at, k + 1) - i)).alias("tf")
+        )))
+
+    return with_value(F.array_sort(_words(text)), count)
+
+
+def template_index(templates: DataFrame) -> tuple[DataFrame, float]:
+    """The templates' words as rows of ``word``, ``idf`` and ``held`` (notice, license, weight), and the idf of other words.
+
+    The index is written as a table, so that joins know its size: it is broadcast while it is small.
+    """
+    spark = templates.sparkSession
+    notices = templates.distinct().select(F.sha2(F.concat("license", F.lit(" "), "notice"), 256).alias("notice"), "license", F.col("notice").alias("text"))
+    n = notices.count()
+    terms = notices.select("notice", F.inline(_terms(F.col("text")))).checkpoint()
+    idf = terms.groupBy("word").agg((F.log(F.lit(1 + n) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
+    weighted = terms.join(idf, "word").withColumn("w", F.col("tf") * F.col("idf"))
+    length = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    unit = F.struct("notice", "license", (F.col("w") / F.col("length")).alias("weight"))
+    held = weighted.join(length, "notice").join(notices.drop("text"), "notice").groupBy("word", "idf").agg(F.collect_list(unit).alias("held"))
+    path = f"{checkpoint_root(spark)}/templates-{uuid.uuid4().hex}"
+    held.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path), math.log(1 + n) + 1
 
 
 def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -112,32 +143,26 @@ def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
     Passages below the least cosine are left out. Ties go to the licence whose name sorts last, which is
     the latest version where a notice names none.
     """
-    notices = templates.select("license", F.col("notice").alias("passage"), F.sha2("notice", 256).alias("key"))
-    every = passages.select("passage").unionByName(notices.select("passage"))
-    distinct = (
-        every.groupBy(F.sha2("passage", 256).alias("key"))
-        .agg(F.count(F.lit(1)).alias("times"), F.first("passage").alias("passage"))
-        .select("key", "times", _words(F.col("passage")).alias("words"))
-        .checkpoint()
+    index, unknown = template_index(templates)
+    distinct = passages.groupBy(F.sha2("passage", 256).alias("key")).agg(F.first("passage").alias("passage"))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(unknown))
+    # Each word adds to the product with every notice that holds it, and its square to the passage's own length.
+    own = F.array(F.struct(F.lit("").alias("notice"), F.lit("").alias("license"), weight.alias("weight")))
+    parts = distinct.select("key", F.inline(_terms(F.col("passage")))).join(index, "word", "left").select(
+        "key", weight.alias("w"), F.explode(F.concat(own, F.coalesce("held", F.filter(own, lambda _: F.lit(False))))).alias("h")
     )
-    n = distinct.agg(F.sum("times")).first()[0]
-    held = distinct.select("times", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.sum("times").alias("df"))
-    idf = held.select("word", (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf"))
-    vectors = _vectors(distinct, idf).checkpoint()
-    known = notices.select("license", F.col("key").alias("notice")).distinct()
-    theirs = vectors.withColumnRenamed("key", "notice").join(known.select("notice").distinct(), "notice", "left_semi")
-    cosines = (
-        vectors.join(theirs.withColumnRenamed("weight", "w"), "word")
-        .groupBy("key", "notice")
-        .agg(F.sum(F.col("weight") * F.col("w")).alias("cosine"))
-        .filter(F.col("cosine") >= LEAST_COSINE)
+    sums = parts.groupBy("key", "h.notice", "h.license").agg(F.sum(F.col("w") * F.col("h.weight")).alias("total"))
+    product = F.struct(F.round("total", 6).alias("rounded"), "license", "total")
+    best = sums.groupBy("key").agg(
+        F.max(F.when(F.col("notice") != "", product)).alias("b"), F.max(F.when(F.col("notice") == "", F.sqrt("total"))).alias("length")
     )
-    best = F.max(F.struct(F.round("cosine", 9).alias("cosine"), "license")).alias("b")
-    return cosines.join(known, "notice").groupBy("key").agg(best).select("key", "b.license", "b.cosine")
+    cosine = F.round(F.col("b.total") / F.col("length"), 9)
+    return best.select("key", "b.license", cosine.alias("cosine")).filter(F.col("cosine") >= LEAST_COSINE)
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """Array of (extent, passage): 3 a licence file's whole text, 2 the opening comment, 1 a paragraph, 0 a line."""
+    """Array of (extent, passage): 4 an SPDX expression, 3 a licence file's whole text, 2 the opening comment, 1 a paragraph, 0 a line."""
+    tag = F.regexp_extract(text, _SPDX, 1)
     lines = F.split(text, r"\r?\n")
     bare = F.transform(lines, lambda line: F.regexp_replace(line, _MARKS, ""))
     code = F.array_position(F.transform(lines, lambda line: ~line.rlike(_COMMENT)), True)
@@ -151,25 +176,25 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         return F.transform(spoken, lambda passage: F.struct(F.lit(extent).alias("extent"), F.trim(passage).alias("passage")))
 
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array().cast("array<string>"))
-    return F.concat(passages(3, whole), passages(2, F.array(opening)), passages(1, paragraphs), passages(0, bare))
+    tags = F.when(tag != "", F.array(F.struct(F.lit(4).alias("extent"), tag.alias("passage"))))
+    return F.concat(F.coalesce(tags, passages(4, F.array().cast("array<string>"))), passages(3, whole), passages(2, F.array(opening)), passages(1, paragraphs), passages(0, bare))
 
 
 def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     """``path`` and ``own`` (``license`` and ``cosine``) of the files whose own text names a licence."""
-    speaking = files.filter(F.col("text").rlike(_SPEAKS))
     name = F.element_at(F.split("path", "/"), -1)
     passages = (
-        speaking.select("path", F.explode(_passages(F.col("text"), F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False)))).alias("p"))
+        files.filter(F.col("text").rlike(_SPEAKS))
+        .select("path", F.explode(_passages(F.col("text"), F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False)))).alias("p"))
         .select("path", "p.extent", "p.passage")
         .checkpoint()
     )
     matched = (
-        passages.select("path", "extent", F.sha2("passage", 256).alias("key"))
-        .join(match_passages(passages, templates), "key")
+        passages.filter("extent < 4").select("path", "extent", F.sha2("passage", 256).alias("key"))
+        .join(match_passages(passages.filter("extent < 4"), templates), "key")
         .select("path", "extent", "cosine", "license")
     )
-    tag = F.regexp_extract("text", _SPDX, 1)
-    tagged = speaking.select("path", F.lit(4).alias("extent"), F.lit(1.0).alias("cosine"), tag.alias("license")).filter("license != ''")
+    tagged = passages.filter("extent = 4").select("path", "extent", F.lit(1.0).alias("cosine"), F.col("passage").alias("license"))
     rank = F.struct((F.col("license") != RESERVED).alias("grants"), "extent", "cosine", "license")
     return matched.unionByName(tagged).groupBy("path").agg(F.max(rank).alias("own"))
 

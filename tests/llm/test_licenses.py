@@ -65,7 +65,7 @@ def test_cosines_match_brute_force(spark):
     def words(text):
         return Counter(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.sub(r"(?<=\d)\.0\b", "", text.lower())))
 
-    every = [words(t) for t in texts + [notice for _, notice in templates]]
+    every = [words(notice) for _, notice in templates]
     held = Counter(word for counts in every for word in counts)
 
     def vector(text):
