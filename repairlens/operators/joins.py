@@ -7,7 +7,9 @@ normalised into two never-null columns -- the value with nulls replaced by a
 typed default, and a null flag -- and the join is a plain equi-join on those
 columns. Doing this explicitly (rather than with ``<=>``) lets the lookup
 side's de-duplication and the join share one hash partitioning, so the
-lookup side is shuffled once.
+lookup side is shuffled once. Only the lookup side holds them as columns; the
+probe side works them out in the join condition, so its rows are shuffled as
+they are, without a second copy of the key.
 
 The lookup side of a semi or anti join is reduced to its distinct keys first:
 the partial aggregation runs before the shuffle and shrinks it whenever the
@@ -45,15 +47,19 @@ def _default(dtype: DataType) -> Column:
     raise TypeError(f"no null-safe key form for {dtype.simpleString()}")
 
 
+def _null_safe_parts(df: DataFrame, columns: list[str]) -> list[Column]:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [part for c in columns for part in (F.coalesce(F.col(c), _default(types[c])), F.col(c).isNull())]
+
+
 def null_safe_key(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
     """Never-null key columns standing for ``columns`` with null equal to null."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for i, name in enumerate(columns):
-        c = F.col(name)
-        out.append(F.coalesce(c, _default(types[name])).alias(f"{prefix}{i}v"))
-        out.append(c.isNull().alias(f"{prefix}{i}n"))
-    return out
+    return [part.alias(name) for part, name in zip(_null_safe_parts(df, columns), _key_names(prefix, len(columns)))]
+
+
+def null_safe_match(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
+    """Join condition of ``df``'s ``columns`` with another frame's ``null_safe_key`` columns of ``prefix``."""
+    return [key == F.col(name) for key, name in zip(_null_safe_parts(df, columns), _key_names(prefix, len(columns)))]
 
 
 def _key_names(prefix: str, n: int) -> list[str]:
@@ -72,11 +78,8 @@ def _lookup(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list
         side = right.select(*cols).distinct()
         cond = [F.col(k) == F.col(a) for k, a in zip(keys, aliases)]
         return left.join(side, cond, how)
-    n = len(keys)
     side = right.select(*null_safe_key(right, rkeys, "__r")).distinct()
-    probe = left.select("*", *null_safe_key(left, keys, "__l"))
-    cond = [F.col(lk) == F.col(rk) for lk, rk in zip(_key_names("__l", n), _key_names("__r", n))]
-    return probe.join(side, cond, how).drop(*_key_names("__l", n))
+    return left.join(side, null_safe_match(left, keys, "__r"), how)
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None, null_safe: bool = True) -> DataFrame:
@@ -106,13 +109,10 @@ def left_join_by(left: DataFrame, right: DataFrame, keys: list[str], values: lis
     A left row with no match stays once with null values; one with several
     matches is repeated once per match.
     """
-    n = len(keys)
     if not null_safe:
         cols, aliases = _plain_keys(keys)
         side = right.select(*cols, *values)
         cond = [F.col(k) == F.col(a) for k, a in zip(keys, aliases)]
         return left.join(side, cond, "left").drop(*aliases)
     side = right.select(*null_safe_key(right, keys, "__r"), *values)
-    probe = left.select("*", *null_safe_key(left, keys, "__l"))
-    cond = [F.col(lk) == F.col(rk) for lk, rk in zip(_key_names("__l", n), _key_names("__r", n))]
-    return probe.join(side, cond, "left").drop(*_key_names("__l", n), *_key_names("__r", n))
+    return left.join(side, null_safe_match(left, keys, "__r"), "left").drop(*_key_names("__r", len(keys)))

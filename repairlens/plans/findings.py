@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repairlens.functions.identifiers import split_workorder
 from repairlens.functions.times import as_date
-from repairlens.operators.joins import bag_difference, null_safe_key
+from repairlens.operators.joins import bag_difference, null_safe_key, null_safe_match
 from repairlens.plans.checks import READING_KEY, STEP_CHECKS, open_unit_absent
 from repairlens.plans.prepare import PreparedTables
 from repairlens.plans.rules import ALL_RULES, DIAGNOSIS_OPERATIONS, LABELS, SHIPPED, STEP_RULES
@@ -79,9 +79,7 @@ def step_findings(t: PreparedTables, rules: list[str] | None = None) -> DataFram
     if rules is not None and list(rules) != list(STEP_CHECKS):
         return step_findings_by_check(t, rules)
     units = _unit_flags(t)
-    steps = t.process.select("*", *null_safe_key(t.process, UNIT_KEY, "__s"))
-    unit_cond = [F.col(f"__s{i}{x}") == F.col(f"__u{i}{x}") for i in range(2) for x in ("v", "n")]
-    with_units = steps.join(units, unit_cond, "left").select(
+    with_units = t.process.join(units, null_safe_match(t.process, UNIT_KEY, "__u"), "left").select(
         *PREPARED_STEP_COLUMNS,
         F.col("__u0n").isNotNull().alias("__in_portal"),
         F.coalesce("__shipped", F.lit(False)).alias("__shipped"),
@@ -101,9 +99,7 @@ def step_findings(t: PreparedTables, rules: list[str] | None = None) -> DataFram
     )
     readings = _reading_flags(t)
     diag = with_units.filter(diagnosis)
-    diag = diag.select("*", *null_safe_key(diag, READING_KEY, "__d"))
-    reading_cond = [F.col(f"__d{i}{x}") == F.col(f"__p{i}{x}") for i in range(2) for x in ("v", "n")]
-    diag = diag.join(readings, reading_cond, "left")
+    diag = diag.join(readings, null_safe_match(diag, READING_KEY, "__p"), "left")
     has_key = F.col("serial_number").isNotNull() & F.col("trans_seq").isNotNull()
     late = F.coalesce(has_key & (F.col("__max_reading") > F.col("datetime_checkout")), F.lit(False))
     diag = diag.withColumn(

@@ -54,6 +54,8 @@ RUN_SCHEMA = StructType(
 HISTORY_RUN_SCHEMA = StructType([StructField("n_new_cases", LongType(), True), StructField("file_date", DateType(), True)])
 # Snapshots brought in from an earlier case history.
 IMPORTED = "imported"
+# Snapshots are the store's largest tables and are written once for each read, so they are packed tightly.
+SNAPSHOT_COMPRESSION = "zstd"
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -175,6 +177,9 @@ class CaseStore:
     def unit_cases(self) -> DataFrame:
         return self._cases("unit", UNIT_CASE_SCHEMA)
 
+    def _attempt_path(self, grain: str, day: dt.date, attempt: str) -> str:
+        return f"{self.attempts_path(grain)}/file_date={day}/attempt={attempt}"
+
     def _snapshot(self, grain: str, schema: StructType, file_date) -> DataFrame:
         """The findings this store object wrote for the date, or else those of its completed run."""
         day = None if file_date is None else as_date(file_date)
@@ -185,7 +190,7 @@ class CaseStore:
         fields = StructType([f for f in schema.fields if f.name != "file_date"])
         if not attempt:
             return self.spark.createDataFrame([], fields)
-        return read_or_empty(self.spark, f"{self.attempts_path(grain)}/file_date={day}/attempt={attempt}", fields)
+        return read_or_empty(self.spark, self._attempt_path(grain, day, attempt), fields)
 
     def step_snapshot(self, file_date) -> DataFrame:
         """Step findings captured by the run of ``file_date`` (none for ``None``)."""
@@ -200,7 +205,7 @@ class CaseStore:
     # -- writing -------------------------------------------------------------
     def _write_snapshot(self, grain: str, findings: DataFrame, run_date) -> None:
         day, attempt = as_date(run_date), uuid.uuid4().hex
-        findings.write.parquet(f"{self.attempts_path(grain)}/file_date={day}/attempt={attempt}")
+        findings.write.option("compression", SNAPSHOT_COMPRESSION).parquet(self._attempt_path(grain, day, attempt))
         self._written[grain, day] = attempt
 
     def write_step_snapshot(self, findings: DataFrame, run_date) -> None:
@@ -217,7 +222,8 @@ class CaseStore:
         """
         day = as_date(run_date)
         if ("step", day) in self._written:
-            self.step_snapshot(day).write.mode("overwrite").parquet(f"{self.step_cases_path}/file_date={day}")
+            published = self.step_snapshot(day).write.mode("overwrite").option("compression", SNAPSHOT_COMPRESSION)
+            published.parquet(f"{self.step_cases_path}/file_date={day}")
         if ("unit", day) in self._written:
             self.unit_snapshot(day).write.mode("overwrite").parquet(f"{self.unit_cases_path}/file_date={day}")
         earlier = self.runs().filter(F.col("file_date") == F.lit(day)).first()
@@ -242,7 +248,7 @@ class CaseStore:
         importing the same history again writes nothing. The run summaries are
         computed from the stored snapshots.
         """
-        done = self.runs().select("file_date")
+        done = F.broadcast(self.runs().select("file_date"))  # one row a run
         steps_in = step_history.select(*STEP_CASE_SCHEMA.fieldNames()).join(done, "file_date", "left_anti")
         units_in = None
         if unit_history is not None:

@@ -159,3 +159,13 @@ def test_hot_unit_key_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_rows_are_shuffled_without_a_copy_of_their_key(spark):
+    from repairlens.operators.joins import anti_join, left_join_by, semi_join
+
+    rows = spark.range(10).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k"), "id")
+    for joined in (anti_join(rows, rows, ["k"]), semi_join(rows, rows, ["k"]), left_join_by(rows, rows.select("k", F.lit(1).alias("v")), ["k"], ["v"])):
+        # Only the lookup side has key columns of its own: the value and whether it is null.
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(" AS __") == 2
