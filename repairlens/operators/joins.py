@@ -103,6 +103,30 @@ def bag_difference(left: DataFrame, right: DataFrame, columns: list[str] | None
     return anti_join(left, right, cols)
 
 
+def stored_difference(left: DataFrame, right: DataFrame, columns: list[str] | None = None, bits: int = 25) -> DataFrame:
+    """``bag_difference`` for a ``left`` that is cheap to read twice, such as a stored table.
+
+    Each row of ``right`` sets one of ``2**bits`` flags, chosen by its hash. The
+    flags are sent to every task, 64 to a number, so their size is bounded
+    however long ``right`` is. A row of ``left`` whose flag isn't set has no
+    equal and is kept where it was read; only the others are shuffled and
+    compared in full.
+    """
+    cols = columns or left.columns
+
+    def word_and_flag() -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(*cols), F.lit(1 << bits))
+        return F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+
+    word, flag = word_and_flag()
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), flag)
+    words = right.select(word.alias("__word"), one.alias("__one")).groupBy("__word").agg(F.bit_or("__one").alias("__flags"))
+    marked = left.join(F.broadcast(words), word == F.col("__word"), "left")
+    is_set = F.coalesce(F.getbit("__flags", flag) == 1, F.lit(False))
+    alone, rest = (marked.filter(c).select(*left.columns) for c in (~is_set, is_set))
+    return alone.unionByName(bag_difference(rest, right, cols))
+
+
 def left_join_by(left: DataFrame, right: DataFrame, keys: list[str], values: list[str], null_safe: bool = True) -> DataFrame:
     """``left`` with ``values`` of the matching ``right`` rows attached.
 

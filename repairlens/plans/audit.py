@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairlens.functions.times import as_date
+from repairlens.operators.joins import stored_difference
 from repairlens.plans.checks import duplicate_steps
 from repairlens.plans.findings import new_cases, rule_name, step_findings, unit_findings
 from repairlens.plans.prepare import PreparedTables
@@ -92,7 +93,7 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
     duplicates = duplicate_steps(tables.process).checkpoint()
     write_csv_report(duplicates, store.report_path(day, "duplicate_step_keys"))
 
-    new_steps = new_cases(steps, store.step_snapshot(previous))
+    new_steps = stored_difference(steps, store.step_snapshot(previous))
     new_units = new_cases(units, store.unit_snapshot(previous_units))
     write_csv_report(new_steps, store.report_path(day, "new_step_cases"))
     write_csv_report(new_units, store.report_path(day, "new_unit_cases"))

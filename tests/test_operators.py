@@ -161,6 +161,20 @@ def test_hot_unit_key_is_split_across_tasks(spark):
                 spark.conf.set(k, v)
 
 
+def test_stored_difference_is_the_bag_difference(spark):
+    from repairlens.operators.joins import bag_difference, stored_difference
+
+    schema = "a string, b long, c timestamp_ntz"
+    left = spark.sql("select if(id % 7 = 0, null, string(id % 50)) a, if(id % 11 = 0, null, id % 9) b, timestamp_ntz'2025-01-01' c from range(600)")
+    right = left.filter("b is null or a = '3'").union(spark.createDataFrame([("x", None, None)], schema))
+    want = Counter(map(tuple, bag_difference(left, right).collect()))
+    assert 0 < sum(want.values()) < 600
+    # With 64 flags nearly every row shares one with a row of the other side.
+    for bits in (6, 25):
+        assert Counter(map(tuple, stored_difference(left, right, bits=bits).collect())) == want
+    assert stored_difference(left, right.limit(0)).count() == 600
+
+
 def test_rows_are_shuffled_without_a_copy_of_their_key(spark):
     from repairlens.operators.joins import anti_join, left_join_by, semi_join
 
