@@ -88,7 +88,8 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
     steps = store.step_snapshot(day)
     units = store.unit_snapshot(day)
 
-    write_csv_report(steps.withColumn("rule", rule_name(F.col("dh_failure"))), store.report_path(day, "step_findings"), ["rule"])
+    by_rule = steps.withColumn("rule", rule_name(F.col("dh_failure")))
+    write_csv_report(by_rule, store.report_path(day, "step_findings"), ["rule"], compress=True)
     write_csv_report(units, store.report_path(day, "unit_findings"))
     duplicates = duplicate_steps(tables.process).checkpoint()
     write_csv_report(duplicates, store.report_path(day, "duplicate_step_keys"))

@@ -102,12 +102,14 @@ def contract_for(name: str, schema: StructType) -> TableContract:
     return TableContract(name, tuple((f.name, f.dataType) for f in schema.fields))
 
 
-def write_csv_report(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_csv_report(df: DataFrame, path: str, partition_by: list[str] | None = None, compress: bool = False) -> None:
     """Write ``df`` as CSV with a header under ``path``, replacing what was there.
 
     Each task writes its own part file, so nothing is funnelled through one
     task. An empty table still gets a header. With ``partition_by``, one
-    sub-folder per value is written and values without rows make none.
+    sub-folder per value is written and values without rows make none. With
+    ``compress``, the part files are gzip files (``.csv.gz``), for reports that
+    are large; every reader here takes them like plain ones.
     """
     writer = (
         df.write.mode("overwrite")
@@ -117,6 +119,8 @@ def write_csv_report(df: DataFrame, path: str, partition_by: list[str] | None =
         .option("timestampNTZFormat", REPORT_TIMESTAMP_FORMAT)
         .option("dateFormat", REPORT_DATE_FORMAT)
     )
+    if compress:
+        writer = writer.option("compression", "gzip")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

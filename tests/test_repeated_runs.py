@@ -130,3 +130,12 @@ def test_rework_loops_count_rounds_after_verify(spark):
 def test_floating_point_rma_numbers(spark):
     frame = spark.createDataFrame([(3000000001.0,), (12.0,), (None,)], "n double")
     assert [r[0] for r in frame.select(to_rma_number("n")).collect()] == [3000000001, 12, None]
+
+
+def test_step_reports_are_packed_and_read_back_whole(spark, scratch):
+    store = CaseStore(spark, scratch)
+    run = audit.run_audit(spark, small.delivery(spark), store, DAY)
+    for name, rows in [("step_findings", run.step_findings)]:
+        written = spark.read.option("header", True).csv(store.report_path(DAY, name))
+        assert written.inputFiles() and all(f.endswith(".csv.gz") for f in written.inputFiles())
+        assert written.count() == rows.count() > 0
