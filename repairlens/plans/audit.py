@@ -96,7 +96,7 @@ def run_audit(spark: SparkSession, extracts: Extracts, store: CaseStore, run_dat
 
     new_steps = stored_difference(steps, store.step_snapshot(previous))
     new_units = new_cases(units, store.unit_snapshot(previous_units))
-    write_csv_report(new_steps, store.report_path(day, "new_step_cases"))
+    write_csv_report(new_steps, store.report_path(day, "new_step_cases"), compress=True)
     write_csv_report(new_units, store.report_path(day, "new_unit_cases"))
 
     n_duplicates = duplicates.count()

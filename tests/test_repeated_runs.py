@@ -135,7 +135,7 @@ def test_floating_point_rma_numbers(spark):
 def test_step_reports_are_packed_and_read_back_whole(spark, scratch):
     store = CaseStore(spark, scratch)
     run = audit.run_audit(spark, small.delivery(spark), store, DAY)
-    for name, rows in [("step_findings", run.step_findings)]:
+    for name, rows in (("step_findings", run.step_findings), ("new_step_cases", run.new_step_cases)):
         written = spark.read.option("header", True).csv(store.report_path(DAY, name))
         assert written.inputFiles() and all(f.endswith(".csv.gz") for f in written.inputFiles())
         assert written.count() == rows.count() > 0
