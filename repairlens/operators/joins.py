@@ -140,3 +140,15 @@ def left_join_by(left: DataFrame, right: DataFrame, keys: list[str], values: lis
         return left.join(side, cond, "left").drop(*aliases)
     side = right.select(*null_safe_key(right, keys, "__r"), *values)
     return left.join(side, null_safe_match(left, keys, "__r"), "left").drop(*_key_names("__r", len(keys)))
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], parts: int = 8) -> DataFrame:
+    """Inner join on plain equality for a ``left`` in which one key can hold a large share of the rows.
+
+    The rows of a key are dealt over ``parts`` groups by their values, and each
+    row of ``right``, the far smaller side, is repeated for every group. So the
+    memory of one task doesn't follow the largest key.
+    """
+    group = F.pmod(F.xxhash64(*left.columns), F.lit(parts)).cast("int")
+    lookup = right.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("__group"))
+    return left.withColumn("__group", group).join(lookup, [*keys, "__group"]).drop("__group")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.functions.identifiers import extract_rma_number, normalize_serial
+from repairlens.operators.joins import spread_join
 from repairlens.plans.prepare import PreparedTables
 from repairlens.sources.schemas import UNIT_KEY
 
@@ -27,15 +28,15 @@ def unit_timeline(t: PreparedTables, step_cases: DataFrame, unit_cases: DataFram
     and step findings belong to the units with their serial and RMA number, where
     null matches nothing; the others name their unit. Events without a time stay,
     except the check-outs of steps that are still open.
+
+    A step meets its units as one row and is split into its events after that.
     """
     steps = t.extracts.process_steps.select(
-        "*", normalize_serial("serial_no").alias("serial_number"), extract_rma_number("workorder").alias("rma_number")
+        "step_id", "operation", "datetime_checkin", "datetime_checkout", normalize_serial("serial_no").alias("serial_number"), extract_rma_number("workorder").alias("rma_number")
     )
     check_out = F.when(F.col("datetime_checkout").isNotNull(), _event("check-out", "datetime_checkout", "operation", "step_id"))
     visits = F.array_compact(F.array(_event("check-in", "datetime_checkin", "operation", "step_id"), check_out))
-    by_key = steps.select(*UNIT_KEY, F.explode(visits).alias("e")).unionByName(
-        step_cases.select(*UNIT_KEY, _event("finding", "file_date", "dh_failure", "step_id").alias("e"))
-    )
+    cases = step_cases.select(*UNIT_KEY, _event("finding", "file_date", "dh_failure", "step_id").alias("e"))
     by_id = [
         t.rma_operations.select("RMA_dim_id", _event("rma", "date", "process_status", "id").alias("e")),
         t.repair_status.select("RMA_dim_id", _event("repair", "date", "status", "id").alias("e")),
@@ -43,5 +44,9 @@ def unit_timeline(t: PreparedTables, step_cases: DataFrame, unit_cases: DataFram
     ]
     columns = ["RMA_dim_id", *UNIT_KEY, "e.*"]
     units = t.units
-    found = by_key.join(units, UNIT_KEY).select(*columns)
-    return found.unionByName(reduce(DataFrame.unionByName, by_id).join(units, "RMA_dim_id").select(*columns)).distinct()
+    found = [
+        spread_join(steps, units, UNIT_KEY).select("RMA_dim_id", *UNIT_KEY, F.explode(visits).alias("e")),
+        spread_join(cases, units, UNIT_KEY),
+        reduce(DataFrame.unionByName, by_id).join(units, "RMA_dim_id"),
+    ]
+    return reduce(DataFrame.unionByName, [df.select(*columns) for df in found]).distinct()

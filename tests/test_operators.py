@@ -183,3 +183,21 @@ def test_rows_are_shuffled_without_a_copy_of_their_key(spark):
         # Only the lookup side has key columns of its own: the value and whether it is null.
         plan = joined._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count(" AS __") == 2
+
+
+def test_a_large_key_is_joined_by_several_tasks(spark):
+    from repairlens.operators.joins import spread_join
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        left = spark.range(1000).select(F.when(F.col("id") < 900, "hot").when(F.col("id") < 990, "cold").alias("k"), "id")
+        right = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3)], "k string, v int")
+        found = spread_join(left, right, ["k"])
+        assert found.columns == ["k", "id", "v"]
+        assert sorted((r.id, r.v) for r in found.collect()) == [(i, v) for i in range(900) for v in (1, 2)]
+        assert found.select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
