@@ -122,18 +122,18 @@ def update_case_history(spark: SparkSession, findings: DataFrame, store: CaseSto
         if not misdated.isEmpty():
             raise ValueError(f"incoming cases carry a file_date other than the run date {day}")
     known = store.history().filter(F.col("file_date") != F.lit(day))
-    return _add_to_history(findings, known, store, day)
-
-
-def _add_to_history(findings: DataFrame, known: DataFrame, store: CaseStore, day) -> DataFrame:
-    """Store the findings that ``known`` lacks as the day's part of the history; ``known`` with them."""
-    # The new cases are written to the session's checkpoint folder first, so the history can be read while its
-    # part is replaced, and the result stays readable when the day is run again.
-    fresh = new_cases(findings.select(*STEP_FINDING_NAMES), known.select(*STEP_FINDING_NAMES)).checkpoint()
+    # The new cases are written to the session's checkpoint folder first, so the result stays readable when the day
+    # is run again.
+    fresh = _new_in_history(findings, known).checkpoint()
     store.write_history(fresh, day)
     return known.unionByName(fresh.withColumn("file_date", F.lit(day)))
 
 
+def _new_in_history(findings: DataFrame, known: DataFrame) -> DataFrame:
+    """The findings that the history rows ``known`` lack; ``file_date`` is ignored."""
+    return new_cases(findings.select(*STEP_FINDING_NAMES), known.select(*STEP_FINDING_NAMES))
+
+
 def rebuild_case_history(store: CaseStore, run_dates: list, delivery: Callable[[object], Extracts], again: bool = False) -> DataFrame:
     """Audit several past dates in order and build the cumulative case history from them.
 
@@ -154,5 +154,5 @@ def rebuild_case_history(store: CaseStore, run_dates: list, delivery: Callable[[
         earlier = F.col("file_date").isin(days[:i]) if i else F.lit(False)
         extracts = delivery(day)
         assert_required_columns(extracts.as_dict())
-        _add_to_history(step_findings(PreparedTables(extracts)), store.history().filter(earlier), store, day)
+        store.write_history(_new_in_history(step_findings(PreparedTables(extracts)), store.history().filter(earlier)), day)
     return store.history().filter(F.col("file_date").isin(days))

@@ -303,13 +303,13 @@ class CaseStore:
     def write_history(self, cases: DataFrame, run_date) -> None:
         """Replace the date's part of the cumulative history, then record it as complete.
 
-        Other dates' files stay as they are. Nothing is written for a date that
-        neither has new cases nor had any.
+        Other dates' files stay as they are, so ``cases`` may be worked out from
+        them. They are worked out once, by the job that writes them, and counted
+        from what it wrote. A date without new cases has a part without rows.
         """
         day = as_date(run_date)
         if day in self.history_dates():
             self._record_history(None, day)  # incomplete until the new part is there
-        held = self.history().filter(F.col("file_date") == F.lit(day))
-        if not cases.isEmpty() or not held.isEmpty():
-            cases.select(*STEP_FINDING_NAMES).write.mode("overwrite").parquet(f"{self.history_path}/file_date={day}")
-        self._record_history(cases.count(), day)
+        part = f"{self.history_path}/file_date={day}"
+        cases.select(*STEP_FINDING_NAMES).write.mode("overwrite").parquet(part)
+        self._record_history(self.spark.read.schema(STEP_FINDING_SCHEMA).parquet(part).count(), day)
