@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from made_text import prose
 
 from repairlens.llm import toxicity
@@ -54,3 +56,22 @@ def test_a_wrong_label_does_not_condemn_its_own_text(spark):
     texts = spark.createDataFrame(rows, SCHEMA)
     scores = {r.id: r.score for r in toxicity.score_toxicity(texts, toxicity.fit_examples(labels, texts)).collect()}
     assert all(scores[i] < 0.5 for i in wrong) and all(scores[i] > 0.5 for i in range(0, 300, 4))
+
+
+def test_many_texts_are_compared_in_little_memory(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FREQUENT", 30)
+    texts = {i: prose(i, 5 + i % 40) for i in range(1500)}
+    docs = spark.createDataFrame([*texts.items()], "id long, text string")
+    index = toxicity.fit_examples(docs.selectExpr("id", "cast(id % 5 = 0 as int) label"), docs)
+    hasher = WordHasher(marks_split=True)
+    some = [np.unique(hasher.words([texts[i].encode()])[0], return_counts=True) for i in range(64)]
+    place = {example: i for i, example in enumerate(index.ids.tolist())}
+    tracemalloc.start()
+    found = list(index.nearest(some, [place[i] for i in range(64)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(some) * len(texts)  # a double for each pair
+    for i in range(0, 64, 9):
+        cosines = plain_cosines(index, texts[i], {k: t for k, t in texts.items() if k != i})
+        expected = sorted((c for c in cosines.values() if c > 1e-5), reverse=True)[:15]
+        assert np.allclose(found[i][1], expected, atol=1e-5)
