@@ -75,3 +75,15 @@ def test_many_texts_are_compared_in_little_memory(spark, monkeypatch):
         cosines = plain_cosines(index, texts[i], {k: t for k, t in texts.items() if k != i})
         expected = sorted((c for c in cosines.values() if c > 1e-5), reverse=True)[:15]
         assert np.allclose(found[i][1], expected, atol=1e-5)
+
+
+def test_examples_reach_the_driver_as_columns(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FREQUENT", 8)
+    monkeypatch.setattr(toxicity, "_similar_together", lambda vectors: np.arange(len(vectors)))  # its memory would hide the rest
+    docs = spark.range(20_000).selectExpr("id", "concat('word', id % 100) text")
+    labels = spark.range(20_000).selectExpr("id", "cast(id % 5 = 0 as int) label")
+    tracemalloc.start()
+    index = toxicity.fit_examples(labels, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.ids) == 20_000 and peak < 400 * len(index.ids)
