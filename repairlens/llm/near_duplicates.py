@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from repairlens.llm.hashing import WordHasher, shingle_sets
 from repairlens.operators.components import connected_components
+from repairlens.session import shuffles_released
 
 WIDTH = 5
 SKETCH = 64
@@ -216,31 +217,32 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sketched = texts.mapInPandas(
-        _sketches, f"id {id_type}, digest binary, n_shingles long, sketch array<long>"
-    ).checkpoint()
-    nodes = (
-        sketched.filter("digest is not null")
-        .groupBy("digest", "n_shingles")
-        .agg(F.min(F.struct("id", "sketch")).alias("first"), F.min("id").alias("least"))
-        .select(
-            F.monotonically_increasing_id().alias("node"),
-            "digest", "n_shingles", "least", F.col("first.id").alias("at"), "first.sketch",
+    with shuffles_released(documents.sparkSession):
+        sketched = texts.mapInPandas(
+            _sketches, f"id {id_type}, digest binary, n_shingles long, sketch array<long>"
+        ).checkpoint()
+        nodes = (
+            sketched.filter("digest is not null")
+            .groupBy("digest", "n_shingles")
+            .agg(F.min(F.struct("id", "sketch")).alias("first"), F.min("id").alias("least"))
+            .select(
+                F.monotonically_increasing_id().alias("node"),
+                "digest", "n_shingles", "least", F.col("first.id").alias("at"), "first.sketch",
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
-    tiles = _in_tiles(_blocks(nodes)).join(nodes.select("node", "n_shingles", "sketch"), "node")
-    likely = _by_tile(tiles).mapInPandas(_likely_members, "hub long, i int, j int, node long").checkpoint()
-    wanted = likely.select("node").distinct().join(nodes.select("node", "digest", "at"), "node")
-    content = (
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("at")))
-        .select("node", "digest", "text")
-        .mapInPandas(_whole_sets, "node long, content binary")
-        .dropDuplicates(["node"])
-    )
-    links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long").checkpoint()
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
-    classes = connected_components(linked, links).select("node", "component")
+        tiles = _in_tiles(_blocks(nodes)).join(nodes.select("node", "n_shingles", "sketch"), "node")
+        likely = _by_tile(tiles).mapInPandas(_likely_members, "hub long, i int, j int, node long").checkpoint()
+        wanted = likely.select("node").distinct().join(nodes.select("node", "digest", "at"), "node")
+        content = (
+            texts.join(wanted, F.col("id").eqNullSafe(F.col("at")))
+            .select("node", "digest", "text")
+            .mapInPandas(_whole_sets, "node long, content binary")
+            .dropDuplicates(["node"])
+        )
+        links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long").checkpoint()
+        linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
+        classes = connected_components(linked, links).select("node", "component")
     least = nodes.select("node", "digest", "least").join(classes, "node", "left")
     whole = least.filter("component is not null").groupBy("component").agg(F.min("least").alias("class_least"))
     by_digest = least.join(whole, "component", "left").select("digest", F.coalesce("class_least", "least").alias("c"))

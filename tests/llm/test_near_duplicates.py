@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from made_text import prose
 
@@ -83,3 +84,21 @@ def test_repeated_ids_and_empty_table(spark):
         ("1", 1, True), ("1", 1, True), ("1", 1, True), ("2", 1, False), ("None", 1, False)
     ]
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {path for path in files.mkString("\n").split("\n") if "/shuffle_" in path}
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    rows = spark.createDataFrame(made_rows(), "doc_id long, text string")
+    before, setting = shuffle_files(spark), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    held = spark.conf.get(setting, None)
+    classes = near_duplicate_classes(rows)
+    ends = time.monotonic() + 5  # files are deleted in the background
+    while (left := shuffle_files(spark) - before) and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get(setting, None) == held
+    assert classes.count() == classes.count() == len(made_rows())
