@@ -28,10 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.llm.hashing import WordHasher, shingle_sets
+from repairlens.llm.hashing import WordHasher, few_rows, shingle_sets
 from repairlens.operators.components import connected_components
 from repairlens.session import shuffles_released
 
@@ -48,23 +49,25 @@ def _digest(values: np.ndarray) -> bytes | None:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in few_rows(batches):
         keys, sizes, sketches = [], [], []
-        for values in shingle_sets(list(batch["text"]), WIDTH, hasher):
+        for values in shingle_sets(batch["text"].to_pylist(), WIDTH, hasher):
             keys.append(_digest(values))
             sizes.append(len(values))
             sketches.append(values[:SKETCH].view(np.int64))
-        yield pd.DataFrame({"id": batch["id"], "digest": keys, "n_shingles": sizes, "sketch": sketches})
+        columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "digest", "n_shingles", "sketch"])
 
 
-def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
-        sets = list(shingle_sets(list(batch["text"]), WIDTH, hasher))
-        out = pd.DataFrame({"node": batch["node"], "content": [values.tobytes() for values in sets]})
-        yield out[[_digest(values) == digest for values, digest in zip(sets, batch["digest"], strict=True)]]
+    for batch in few_rows(batches):
+        sets = list(shingle_sets(batch["text"].to_pylist(), WIDTH, hasher))
+        same = [_digest(values) == digest for values, digest in zip(sets, batch["digest"].to_pylist(), strict=True)]
+        content = pa.array([values.tobytes() for values in sets], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["node"], content], ["node", "content"]).filter(pa.array(same, pa.bool_()))
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -218,7 +221,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     with shuffles_released(documents.sparkSession):
-        sketched = texts.mapInPandas(
+        sketched = texts.mapInArrow(
             _sketches, f"id {id_type}, digest binary, n_shingles long, sketch array<long>"
         ).checkpoint()
         nodes = (
@@ -237,7 +240,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         content = (
             texts.join(wanted, F.col("id").eqNullSafe(F.col("at")))
             .select("node", "digest", "text")
-            .mapInPandas(_whole_sets, "node long, content binary")
+            .mapInArrow(_whole_sets, "node long, content binary")
             .dropDuplicates(["node"])
         )
         links = _by_tile(likely.join(content, "node")).mapInPandas(_exact_links, "src long, dst long").checkpoint()

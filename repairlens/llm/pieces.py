@@ -26,9 +26,12 @@ from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from repairlens.llm.hashing import few_rows
+
 SPACE = "▁"  # stands for a space in pieces
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(1 << 40)
@@ -348,21 +351,23 @@ def encode_texts(documents: DataFrame, model_path: str, check: bool = False) ->
     """
     shared = documents.sparkSession.sparkContext.broadcast(Vocabulary.load(model_path))
 
-    def encode(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value)
-        for frame in rows:
-            # A few texts at a time, as tokens take more room than their text.
-            for i in range(0, len(frame), 1000):
-                part = frame.iloc[i : i + 1000]
-                tokens = list(encoder.encode(list(part["text"])))
-                out = {"id": part["id"].to_numpy(), "tokens": tokens, "n_tokens": [len(t) for t in tokens]}
-                if check:
-                    out["restored"] = [decoder.decode(x) == (t or "") for x, t in zip(tokens, part["text"], strict=True)]
-                yield pd.DataFrame(out)
+        for some in few_rows(rows):
+            texts = some["text"].to_pylist()
+            tokens = list(encoder.encode(texts))
+            out = {
+                "id": some["id"],
+                "tokens": pa.array(tokens, pa.list_(pa.int32())),
+                "n_tokens": pa.array([len(t) for t in tokens], pa.int64()),
+            }
+            if check:
+                out["restored"] = pa.array([decoder.decode(x) == (t or "") for x, t in zip(tokens, texts, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_pydict(out)
 
     id_type = documents.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, tokens array<int>, n_tokens long" + ", restored boolean" * check
-    return documents.select("id", "text").mapInPandas(encode, schema)
+    return documents.select("id", "text").mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, model_path: str) -> DataFrame:

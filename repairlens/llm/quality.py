@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.llm.hashing import WordHasher, batches
+from repairlens.llm.hashing import WordHasher, batches, few_rows
 
 #: Weight of the pooled covariance, and of the diagonal, in each class's covariance.
 SHRINKAGE = 0.1
@@ -72,19 +73,19 @@ def _statistics(text: bytes, words: np.ndarray) -> np.ndarray:
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``id`` and ``x``, the statistics of each row's whole ``text``; null counts as empty."""
 
-    def measure(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for frame in rows:
-            texts = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in frame["text"]]
+        for some in few_rows(rows):
+            texts = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in some["text"].to_pylist()]
             found = []
             for _, batch in batches(texts):
                 words, owner = hasher.words(batch)
                 cuts = np.searchsorted(owner, np.arange(len(batch) + 1))
                 found += [_statistics(t, words[a:b]) for t, a, b in zip(batch, cuts[:-1], cuts[1:], strict=True)]
-            yield pd.DataFrame({"id": frame["id"], "x": found})
+            yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.float64()))], ["id", "x"])
 
     id_type = documents.schema["id"].dataType.simpleString()
-    return documents.select("id", "text").mapInPandas(measure, f"id {id_type}, x array<double>")
+    return documents.select("id", "text").mapInArrow(measure, f"id {id_type}, x array<double>")
 
 
 @dataclass

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 
+import pyarrow as pa
 from made_text import prose
 
 from repairlens.llm import near_duplicates
@@ -102,3 +104,19 @@ def test_steps_leave_no_shuffle_files(spark):
     assert not left
     assert spark.conf.get(setting, None) == held
     assert classes.count() == classes.count() == len(made_rows())
+
+
+def test_large_batches_take_no_more_memory_than_small_ones():
+    texts = [prose(i, 400) for i in range(50)]
+
+    def peak(n: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"id": list(range(n)), "text": [texts[i % 50] for i in range(n)]})
+        tracemalloc.start()
+        rows = sum(len(out) for out in near_duplicates._sketches(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == n
+        return most
+
+    size = sum(map(len, texts)) / 50
+    assert peak(8000) - peak(1000) < 7000 * size / 4
